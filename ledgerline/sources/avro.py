@@ -27,7 +27,7 @@ def _avro_format(spark: SparkSession) -> str:
         return AVRO_CLASS_NAME
 
 
-def write_avro(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_avro(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as Avro container files under ``path``."""
     df.write.format(_avro_format(df.sparkSession)).mode(mode).save(path)
 
