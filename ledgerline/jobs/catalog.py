@@ -97,8 +97,15 @@ def table_ctas(df: DataFrame, table: str) -> None:
 def audit(spark: SparkSession, table: str, job: str, step: str, target: str, status: int,
           message: str = "", logged_at: str | None = None) -> None:
     """Append one run-log row; status 0 is success, 1 is failure."""
+    audit_rows(spark, table, [(job, step, target, status, message)], logged_at)
+
+
+def audit_rows(spark: SparkSession, table: str, rows: list[tuple[str, str, str, int, str]],
+               logged_at: str | None = None) -> None:
+    """Append run-log rows ``(job, step, target, status, message)`` in one write."""
+    if not rows:
+        return
     ts = logged_at or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    row = spark.createDataFrame([(job, step, target, status, message)],
-                                "job string, step string, target string, status int, message string")
-    row = row.select(F.lit(ts).cast("timestamp").alias("logged_at"), "*")
-    table_append(row, table)
+    df = spark.createDataFrame(rows, "job string, step string, target string, status int, message string")
+    df = df.select(F.lit(ts).cast("timestamp").alias("logged_at"), "*")
+    table_append(df, table)
