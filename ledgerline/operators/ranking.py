@@ -84,7 +84,13 @@ def rank_by_value(df: DataFrame, value: str, descending: bool = True,
 
 def dense_rank_of_value(df: DataFrame, value: str, descending: bool = True,
                         name: str = "dense_rank") -> DataFrame:
-    """Add the dense rank of ``value`` among the table's distinct values."""
+    """Add the dense rank of ``value`` among the table's distinct values.
+
+    The input is read twice (its distinct values, then the join back), so it is
+    checkpointed first rather than computed twice.
+    """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     key = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     distinct = global_index(df.select(value).distinct(), [key], name=name)
     out = df.join(distinct, df[value].eqNullSafe(distinct[value])).drop(distinct[value])

@@ -10,15 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import explode_lines, explode_words, normalize_text
 from ..operators.ranking import dense_rank_of_value, top_n_numbered
 from ..tables import read_table
 
 
 def normalized_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Words of every non-blank line: lower-cased, reduced to ASCII letters, digits, spaces."""
-    lines = explode_lines(docs.select(text), text).where(F.trim(F.col("line")) != "")
-    return explode_words(lines.select(normalize_text("line").alias("norm")), "norm").select("word")
+    """Words of every line: lower-cased, reduced to ASCII letters, digits and spaces.
+
+    Normalising whole documents while keeping newlines, then splitting on space or
+    newline, yields exactly the words of normalising each line on its own (words never
+    cross a line, and blank lines give no words) with one expression per document.
+    """
+    norm = F.regexp_replace(F.lower(F.col(text)), r"[^a-z0-9 \n]", "")
+    words = docs.select(F.explode(F.split(norm, r"[ \n]", -1)).alias("word"))
+    return words.where(F.col("word") != "")
 
 
 def word_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,14 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..jobs.catalog import session_setting
 from ..jobs.requests import is_json_object
 from .csv import read_lines
 
 
 def scan_json(spark: SparkSession, path: str | Sequence[str], sampling_ratio: float = 1.0) -> DataFrame:
-    """JSON lines with a nested schema inferred from the data (costs one extra scan)."""
+    """JSON lines with a nested schema inferred from the data (costs one extra scan).
+
+    Keys that differ only in case (``requestId`` and ``requestid``) are kept apart:
+    the schema is inferred case-sensitively and a later spelling becomes ``<name>_2``,
+    ``<name>_3``, ... so the frame stays usable in a case-insensitive session.
+    """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.option("samplingRatio", sampling_ratio).json(paths)
+    with session_setting(spark, "spark.sql.caseSensitive", "true"):
+        schema = spark.read.option("samplingRatio", sampling_ratio).json(paths).schema
+    names, seen = [], {}
+    for field in schema.fields:
+        k = field.name.lower()
+        seen[k] = seen.get(k, 0) + 1
+        names.append(field.name if seen[k] == 1 else f"{field.name}_{seen[k]}")
+    if names == schema.fieldNames():
+        return spark.read.schema(schema).json(paths)
+    parsed = read_lines(spark, paths).select(F.from_json("line", schema).alias("_ll_r"))
+    return parsed.select("_ll_r.*").toDF(*names)
 
 
 def scan_json_typed(spark: SparkSession, path: str | Sequence[str], schema: str) -> DataFrame:
