@@ -38,8 +38,8 @@ def global_index(df: DataFrame, order: Sequence[str | Column], name: str = "posi
     spark = df.sparkSession
     ensure_rdd_checkpoint_dir(spark)
     sort_cols = [_as_sort(c) for c in order]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *sort_cols)
+    ranged = df.repartitionByRange(partitions, *sort_cols) if partitions else df.repartitionByRange(*sort_cols)
+    tagged = (ranged
               .sortWithinPartitions(*sort_cols)
               .withColumn(_MID, F.monotonically_increasing_id()))
     # Freeze partition membership and local order: the counts and the numbering below

@@ -36,8 +36,8 @@ def range_tagged(df: DataFrame, sort_cols: Sequence[Column], partitions: int | N
     """
     spark = df.sparkSession
     ensure_rdd_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    ranged = df.repartitionByRange(partitions, *sort_cols) if partitions else df.repartitionByRange(*sort_cols)
+    tagged = (ranged.sortWithinPartitions(*sort_cols)
               .withColumn(_MID, F.monotonically_increasing_id()))
     tagged = tagged.checkpoint(eager=True)
     return tagged.withColumn(_PART, F.shiftright(F.col(_MID), 33))

@@ -24,12 +24,21 @@ def order_totals(items: DataFrame, orders: DataFrame, require_value: bool = True
 
 
 def top_orders(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
-    """The ``n`` largest order totals, numbered by total descending, then order id."""
+    """The ``n`` largest order totals, numbered by total descending, then order id.
+
+    Totals of known orders are ranked before any order text is fetched: a semi join on
+    the order key keeps items of known orders, a bounded top-k picks ``n`` totals, and
+    only those ``n`` rows (a broadcast of fixed size) meet the order table for date and
+    status.
+    """
     orders = read_table(spark, base_dir, "shop_orders")
     items = read_table(spark, base_dir, "order_items")
-    joined = order_totals(items, orders)
-    top = top_n_numbered(joined, [F.col("total").desc(), F.col("order_id").asc()], n)
-    return top.select("rn", "order_id", "order_date", "order_status", "total")
+    totals = sum_by_key(items, ["order_item_order_id"], "order_item_subtotal", out="total")
+    known = totals.join(orders.select("order_id"), totals.order_item_order_id == orders.order_id, "left_semi")
+    top = top_n_numbered(known.withColumnRenamed("order_item_order_id", "order_id"),
+                         [F.col("total").desc(), F.col("order_id").asc()], n)
+    return (orders.join(F.broadcast(top), "order_id")
+            .select("rn", "order_id", "order_date", "order_status", "total"))
 
 
 TOP_ORDER_TOTALS_SQL = """
