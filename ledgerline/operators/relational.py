@@ -86,3 +86,12 @@ def join_exploded_list(df: DataFrame, list_col: str, dim: DataFrame, dim_key: st
     if keep is not None:
         exploded = exploded.select(*keep, dim_key)
     return exploded.join(dim, dim_key)
+
+
+def map_columns(df: DataFrame, columns: Sequence[str], fn) -> DataFrame:
+    """Apply one column function to many columns in a single projection.
+
+    ``fn`` maps a Column to a Column; built-in expressions keep the work in generated
+    code.  Wrap opaque Python in a ``pandas_udf`` before passing it, never a row UDF.
+    """
+    return df.withColumns({c: fn(F.col(c)) for c in columns})

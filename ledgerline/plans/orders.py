@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ..operators.aggregates import collect_sorted, running_sum, sum_by_key
 from ..operators.ranking import global_index, top_n_numbered
-from ..operators.relational import filter_latest, join_anti
-from ..session import use_utc
+from ..operators.relational import filter_latest, join_anti, map_columns
+from ..session import scratch_path, use_utc
+from ..sinks.files import write_named_csv
 from ..tables import read_table
 
 
@@ -170,3 +171,29 @@ LATEST_ORDERS_SQL = """
 SELECT order_id, order_date, order_status FROM shop_orders
 WHERE order_date = (SELECT MAX(order_date) FROM shop_orders)
 """
+
+
+def clean_order_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders with every text column trimmed and upper-cased in one projection
+    (``complete `` becomes ``COMPLETE``); null stays null."""
+    orders = read_table(spark, base_dir, "shop_orders")
+    text = [f.name for f in orders.schema.fields if f.dataType.simpleString() == "string"]
+    return map_columns(orders, text, lambda c: F.upper(F.trim(c)))
+
+
+CLEAN_ORDER_TEXT_SQL = """
+SELECT order_id, upper(trim(order_date)) AS order_date, upper(trim(order_status)) AS order_status
+FROM shop_orders
+"""
+
+
+def order_status_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                        file_name: str = "order_status_counts.csv") -> DataFrame:
+    """Orders per status as stored, also written as one CSV report file with a header."""
+    counts = (read_table(spark, base_dir, "shop_orders")
+              .groupBy("order_status").agg(F.count(F.lit(1)).alias("orders")))
+    write_named_csv(counts, out_dir or scratch_path(spark, "reports"), file_name)
+    return counts
+
+
+ORDER_STATUS_COUNTS_SQL = "SELECT order_status, COUNT(*) AS orders FROM shop_orders GROUP BY order_status"

@@ -1,5 +1,5 @@
 """Reports over service call spans: daily counts, recent spans, busiest endpoints,
-busy periods per host and an Avro round trip.
+error rates, busy periods per host and an Avro round trip.
 
 Span times are epoch integers; calendar days are derived arithmetically in UTC, and the
 recency filter is turned into a bound on the raw column so the Parquet scan prunes.
@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.aggregates import flag_rate_by_key, tumbling_rate
 from ..operators.intervals import interval_concurrency, interval_group_ids, interval_merge
 from ..operators.ranking import top_n_per_group
 from ..session import scratch_path, use_utc
@@ -164,3 +165,38 @@ SELECT *, make_timestamp(span_created_at)::TIMESTAMPTZ AS created_at,
        make_timestamp(row_create_ts * 1000)::TIMESTAMPTZ AS row_created_at
 FROM spans
 """
+
+
+def error_rate_by_endpoint(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per endpoint: spans, spans with an error, the error share and percentage."""
+    spans = read_table(spark, base_dir, "spans")
+    return flag_rate_by_key(spans, ["endpoint_id"], F.col("error_occurred").cast("int"),
+                            count="spans", total="errors", mean="error_rate", percent="error_percent")
+
+
+ERROR_RATE_BY_ENDPOINT_SQL = """
+SELECT endpoint_id, COUNT(*) AS spans, CAST(SUM(CAST(error_occurred AS INTEGER)) AS BIGINT) AS errors,
+       SUM(CAST(error_occurred AS INTEGER)) / COUNT(*) AS error_rate,
+       100.0 * SUM(CAST(error_occurred AS INTEGER)) / COUNT(*) AS error_percent
+FROM spans GROUP BY endpoint_id
+"""
+
+
+def hourly_error_rate_by_endpoint(spark: SparkSession, base_dir: str, width: str = "1 hour") -> DataFrame:
+    """Per endpoint and epoch-aligned window of span creation time: spans, errors, percent."""
+    use_utc(spark)
+    spans = read_table(spark, base_dir, "spans").select(
+        "endpoint_id", F.timestamp_micros("span_created_at").alias("ts"),
+        F.col("error_occurred").cast("int").alias("flag"))
+    return tumbling_rate(spans, ["endpoint_id"], "ts", "flag", width, count="spans", total="errors",
+                         percent="error_percent")
+
+
+HOURLY_ERROR_RATE_BY_ENDPOINT_SQL = """
+WITH t AS (SELECT endpoint_id, span_created_at - (((span_created_at % 3600000000) + 3600000000) % 3600000000) AS w,
+                  CAST(error_occurred AS INTEGER) AS flag FROM spans)
+SELECT endpoint_id, make_timestamp(w)::TIMESTAMPTZ AS window_start,
+       make_timestamp(w + 3600000000)::TIMESTAMPTZ AS window_end, COUNT(*) AS spans,
+       CAST(SUM(flag) AS BIGINT) AS errors, 100.0 * SUM(flag) / COUNT(*) AS error_percent
+FROM t GROUP BY endpoint_id, w
+"""

@@ -57,3 +57,12 @@ def test_rank_by_value_ties(spark):
     out = rank_by_value(df, "price", tiebreak=["id"], rank="rnk", dense="dense", row_number="rn")
     got = sorted((r.id, r.rnk, r.dense, r.rn) for r in out.collect())
     assert got == [("a", 1, 1, 1), ("b", 2, 2, 2), ("c", 2, 2, 3), ("d", 4, 3, 4)]
+
+
+@pytest.mark.parametrize("base", ["sf001", "odd_dir"])
+def test_added_order_reports(spark, request, base, tmp_path):
+    d = request.getfixturevalue(base)
+    assert_same(orders.clean_order_text(spark, d), orders.CLEAN_ORDER_TEXT_SQL, d)
+    out = orders.order_status_counts(spark, d, out_dir=str(tmp_path))
+    assert_same(out, orders.ORDER_STATUS_COUNTS_SQL, d)
+    assert len(spark.read.option("header", True).csv(str(tmp_path / "order_status_counts.csv")).collect()) == out.count()

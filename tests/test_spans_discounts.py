@@ -73,3 +73,10 @@ def test_interval_merge_against_brute_force(spark):
     for (k, p), n in list(conc.items())[:200]:
         want = sum(1 for kk, s, e in rows if kk == k and s <= p) - sum(1 for kk, s, e in rows if kk == k and e <= p)
         assert n == want
+
+
+@pytest.mark.parametrize("base", ["sf001", "odd_dir"])
+def test_error_rates(spark, request, base):
+    d = request.getfixturevalue(base)
+    assert_same(spans.error_rate_by_endpoint(spark, d), spans.ERROR_RATE_BY_ENDPOINT_SQL, d)
+    assert_same(spans.hourly_error_rate_by_endpoint(spark, d), spans.HOURLY_ERROR_RATE_BY_ENDPOINT_SQL, d)
