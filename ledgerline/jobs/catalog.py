@@ -57,10 +57,15 @@ def table_append(df: DataFrame, table: str, partition_by: list[str] | None = Non
     """Append rows, creating the table (Parquet, optionally partitioned) when missing."""
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
-        aligned(df, spark, table).write.insertInto(table)
+        parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+        rows = aligned(df, spark, table)
+        if parts:
+            rows = rows.hint("rebalance", *parts)
+        rows.write.insertInto(table)
     else:
         writer = df.write.format("parquet").mode("append")
         if partition_by:
+            writer = df.hint("rebalance", *partition_by).write.format("parquet").mode("append")
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(table)
     spark.catalog.refreshTable(table)
@@ -82,10 +87,10 @@ def table_overwrite_partitions(df: DataFrame, table: str, partition_by: list[str
     """Replace only the partitions present in ``df``; other partitions stay as they are."""
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
-        df.write.format("parquet").partitionBy(*partition_by).saveAsTable(table)
+        df.hint("rebalance", *partition_by).write.format("parquet").partitionBy(*partition_by).saveAsTable(table)
         return
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        aligned(df, spark, table).write.insertInto(table, overwrite=True)
+        aligned(df, spark, table).hint("rebalance", *partition_by).write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
 
 

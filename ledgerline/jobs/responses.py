@@ -108,14 +108,21 @@ def generate_responses(staging: DataFrame, out_dir: str, history_table: str, aud
     if staging.isEmpty():
         catalog.audit(spark, audit_table, job, "responses", out_dir, 1, EMPTY_STAGING_MESSAGE, run_ts)
         return []
-    docs = response_documents(channel_metrics(staging), prefix, stamp)
-    names = write_file_per_key(docs, "filename", "json", out_dir)
-    catalog.audit(spark, audit_table, job, "responses", out_dir, 0, f"{len(names)} files", run_ts)
-    manifest = f"{prefix}{stamp}.tag"
-    write_lines_file(spark, f"{out_dir.rstrip('/')}/{manifest}", names)
-    catalog.audit(spark, audit_table, job, "manifest", manifest, 0, "", run_ts)
-    added = append_new_rows(staging, history_table)
-    catalog.audit(spark, audit_table, job, "history", history_table, 0, f"{added} rows", run_ts)
+    log: list[tuple[str, str, str, int, str]] = []
+    try:
+        docs = response_documents(channel_metrics(staging), prefix, stamp)
+        names = write_file_per_key(docs, "filename", "json", out_dir)
+        log.append((job, "responses", out_dir, 0, f"{len(names)} files"))
+        manifest = f"{prefix}{stamp}.tag"
+        write_lines_file(spark, f"{out_dir.rstrip('/')}/{manifest}", names)
+        log.append((job, "manifest", manifest, 0, ""))
+        added = append_new_rows(staging, history_table)
+        log.append((job, "history", history_table, 0, f"{added} rows"))
+    except Exception as exc:
+        log.append((job, "failed", out_dir, 1, str(exc)[:500]))
+        raise
+    finally:
+        catalog.audit_rows(spark, audit_table, log, run_ts)
     return [(n, "response") for n in names] + [(manifest, "manifest")]
 
 

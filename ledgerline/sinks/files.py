@@ -35,8 +35,12 @@ def write_text(df: DataFrame, column: str, path: str, mode: str = "errorifexists
 
 def write_csv_partitioned(df: DataFrame, path: str, partition_cols: list[str], sep: str = "|",
                           header: bool = True, mode: str = "append") -> None:
-    """CSV with a header under ``col=value`` folders, appended by default."""
-    (df.write.mode(mode).partitionBy(*partition_cols)
+    """CSV with a header under ``col=value`` folders, appended by default.
+
+    A rebalance on the partition columns gives each folder few files, while adaptive
+    execution splits a partition holding a large share of the rows.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode(mode).partitionBy(*partition_cols)
      .option("header", header).option("sep", sep).csv(path))
 
 
