@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import dense_rank_of_value, top_n_numbered
-from ..tables import read_table
+from ..tables import read_table, spread
 
 
 def normalized_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -28,7 +28,7 @@ def normalized_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of each normalised word over all document lines."""
-    docs = read_table(spark, base_dir, "documents")
+    docs = spread(read_table(spark, base_dir, "documents").select("text"))
     return normalized_words(docs).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 

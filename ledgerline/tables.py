@@ -30,3 +30,13 @@ def as_utc_timestamp(df: DataFrame, column: str) -> Column:
 def with_utc_timestamps(df: DataFrame, *columns: str) -> DataFrame:
     """Replace wall-clock timestamp columns by UTC timestamps of the same instant."""
     return df.withColumns({c: as_utc_timestamp(df, c) for c in columns})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work when the scan has fewer
+    splits than cores (a small file in one row group); large inputs are left as read."""
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
