@@ -64,7 +64,9 @@ def response_history_append(spark: SparkSession, base_dir: str, database: str |
     return spark.table(history)
 
 
-RESPONSE_HISTORY_APPEND_SQL = "SELECT DISTINCT * FROM response_staging"
+RESPONSE_HISTORY_APPEND_SQL = """
+SELECT DISTINCT * REPLACE (process_ts::TIMESTAMPTZ AS process_ts) FROM response_staging
+"""
 
 
 def generate_responses(spark: SparkSession, base_dir: str, out_dir: str | None = None,
