@@ -6,18 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..jobs.catalog import session_setting
 from ..jobs.requests import is_json_object
 from .csv import read_lines
 
 
-def scan_json(spark: SparkSession, path: str | Sequence[str], sampling_ratio: float = 1.0) -> DataFrame:
-    """JSON lines with a nested schema inferred from the data (costs one extra scan).
+def infer_json_schema(spark: SparkSession, path: str | Sequence[str], sampling_ratio: float = 1.0
+                      ) -> tuple[StructType, list[str]]:
+    """Infer a JSON-lines schema case-sensitively; also return usable column names.
 
-    Keys that differ only in case (``requestId`` and ``requestid``) are kept apart:
-    the schema is inferred case-sensitively and a later spelling becomes ``<name>_2``,
-    ``<name>_3``, ... so the frame stays usable in a case-insensitive session.
+    Keys that differ only in case (``requestId`` and ``requestid``) are kept apart: a
+    later spelling is named ``<name>_2``, ``<name>_3``, ... so the columns stay usable in a
+    case-insensitive session.
     """
     paths = [path] if isinstance(path, str) else list(path)
     with session_setting(spark, "spark.sql.caseSensitive", "true"):
@@ -27,10 +29,26 @@ def scan_json(spark: SparkSession, path: str | Sequence[str], sampling_ratio: fl
         k = field.name.lower()
         seen[k] = seen.get(k, 0) + 1
         names.append(field.name if seen[k] == 1 else f"{field.name}_{seen[k]}")
+    return schema, names
+
+
+def parse_json_column(df: DataFrame, text: str, schema: StructType, names: Sequence[str],
+                      keep: Sequence[str] = ()) -> DataFrame:
+    """Parse a JSON text column into top-level columns named ``names``, beside ``keep``."""
+    parsed = df.select(*keep, F.from_json(text, schema).alias("_ll_r"))
+    return parsed.select(*keep, "_ll_r.*").toDF(*keep, *names)
+
+
+def scan_json(spark: SparkSession, path: str | Sequence[str], sampling_ratio: float = 1.0) -> DataFrame:
+    """JSON lines with a nested schema inferred from the data (costs one extra scan).
+
+    Case-colliding keys are kept apart as in :func:`infer_json_schema`.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    schema, names = infer_json_schema(spark, paths, sampling_ratio)
     if names == schema.fieldNames():
         return spark.read.schema(schema).json(paths)
-    parsed = read_lines(spark, paths).select(F.from_json("line", schema).alias("_ll_r"))
-    return parsed.select("_ll_r.*").toDF(*names)
+    return parse_json_column(read_lines(spark, paths), "line", schema, names)
 
 
 def scan_json_typed(spark: SparkSession, path: str | Sequence[str], schema: str) -> DataFrame:
