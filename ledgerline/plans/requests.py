@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..jobs import requests as rq
 from ..operators.nested import flatten_structs
 from ..session import scratch_path, use_utc
-from ..sinks.files import write_json_lines, write_named_csv
+from ..sinks.files import read_named_csv, write_json_lines, write_named_csv
 from ..tables import read_table
 
 DEFAULT_RUN_TS = "2027-01-01 00:00:00"
@@ -142,11 +142,14 @@ AUDIENCE_MEMBERS_SQL = _MATCHED_SQL + "SELECT * FROM matched"
 
 def audience_undeclared_files(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                               run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Delivered member files that no measurement request declares, written as a CSV report."""
+    """Delivered member files that no measurement request declares, written as a CSV report.
+
+    The report is computed once, written as one file, and returned from that file.
+    """
     report = rq.undeclared_files(audience_members(spark, base_dir))
     folder = out_dir or scratch_path(spark, "reports")
-    write_named_csv(report, folder, f"undeclared_files_{run_stamp(run_ts)}.csv")
-    return report
+    path = write_named_csv(report, folder, f"undeclared_files_{run_stamp(run_ts)}.csv")
+    return read_named_csv(spark, path, "file_name string, aud_count bigint, file_rows bigint")
 
 
 AUDIENCE_UNDECLARED_FILES_SQL = _MATCHED_SQL + """
@@ -157,11 +160,11 @@ GROUP BY file_name HAVING COUNT(request_id) = 0
 
 def audience_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                      run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Member rows per request and delivered file, written as a CSV report."""
+    """Member rows per request and delivered file, written as a CSV report (returned from it)."""
     report = rq.member_summary(audience_members(spark, base_dir))
     folder = out_dir or scratch_path(spark, "reports")
-    write_named_csv(report, folder, f"audience_summary_{run_stamp(run_ts)}.csv")
-    return report
+    path = write_named_csv(report, folder, f"audience_summary_{run_stamp(run_ts)}.csv")
+    return read_named_csv(spark, path, "request_id string, file_name string, aud_count bigint, file_rows bigint")
 
 
 AUDIENCE_SUMMARY_SQL = _MATCHED_SQL + """

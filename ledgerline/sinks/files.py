@@ -67,6 +67,11 @@ def write_named_csv(df: DataFrame, directory: str, file_name: str, header: bool
     return target.toString()
 
 
+def read_named_csv(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
+    """Read back a report written by :func:`write_named_csv` with its column types."""
+    return spark.read.schema(schema).option("header", True).option("sep", sep).csv(path)
+
+
 def write_file_per_key(df: DataFrame, name_col: str, body_col: str, directory: str,
                        order_col: str | None = None) -> list[str]:
     """Write each key's rows as one file named by the key, lines in ``order_col`` order.
