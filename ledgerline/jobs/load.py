@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import use_utc
 from ..sinks.files import write_json_lines, write_named_csv
 from . import catalog
 from . import requests as rq
@@ -70,6 +71,7 @@ def _gate(request_lines: DataFrame, folder: str, quarantine: str) -> DataFrame:
 def load_measurement(request_lines: DataFrame, member_lines: DataFrame, database: str, run_ts: str,
                      report_dir: str, quarantine: str, stamp: str) -> DataFrame:
     """Load measurement requests; returns ``(target, rows)`` per written target."""
+    use_utc(request_lines.sparkSession)
     steps = _Steps(request_lines.sparkSession, f"{database}.run_log", "load_measurement_requests", run_ts)
     try:
         _load_measurement(steps, request_lines, member_lines, database, run_ts, report_dir, quarantine, stamp)
@@ -123,6 +125,7 @@ def load_control_group(request_lines: DataFrame, member_lines: DataFrame, databa
                        process_date: str, report_dir: str, quarantine: str, stamp: str,
                        run_ts: str) -> DataFrame:
     """Load control-group requests, replacing only ``process_date`` in three tables."""
+    use_utc(request_lines.sparkSession)
     steps = _Steps(request_lines.sparkSession, f"{database}.run_log", "load_control_group_requests", run_ts)
     try:
         _load_control_group(steps, request_lines, member_lines, database, process_date, report_dir,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ensure_rdd_checkpoint_dir
+from ..session import ensure_rdd_checkpoint_dir, use_utc
 from ..sinks.files import write_file_per_key, write_lines_file
 from . import catalog
 
@@ -105,6 +105,7 @@ def generate_responses(staging: DataFrame, out_dir: str, history_table: str, aud
     Returns ``(file_name, kind)`` for each written file, the manifest last.
     """
     spark = staging.sparkSession
+    use_utc(spark)
     if staging.isEmpty():
         catalog.audit(spark, audit_table, job, "responses", out_dir, 1, EMPTY_STAGING_MESSAGE, run_ts)
         return []

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..session import scratch_path, use_utc
 from . import catalog
 
 
@@ -60,6 +60,7 @@ def retain(spark: SparkSession, table: str, ts_col: str, days: int, as_of: str,
     below the checkpoint root, their count is verified, then the table is overwritten
     from the staged copy.  Returns ``(rows_before, rows_after)``.
     """
+    use_utc(spark)
     cutoff = (dt.date.fromisoformat(as_of) - dt.timedelta(days=days)).isoformat()
     source = spark.table(table)
     dtype = source.schema[ts_col].dataType
