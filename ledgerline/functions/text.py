@@ -60,6 +60,21 @@ def unquote(col: str | Column, quote: str = '"') -> Column:
     return F.regexp_replace(c, f"^{q}(.*){q}$", "$1")
 
 
+def slice_fields(col: str | Column, left: int = 1, right: int = 1) -> Column:
+    """Drop ``left`` characters from the start and ``right`` from the end (e.g. wrapping quotes)."""
+    c = _c(col)
+    return F.substring(c, F.lit(left + 1), F.greatest(F.length(c) - left - right, F.lit(0)))
+
+
+def split_first(col: str | Column, sep: str) -> tuple[Column, Column]:
+    """Split a fused pair at the first ``sep``: (before, after); no separator gives (text, null)."""
+    c = _c(col)
+    at = F.instr(c, sep)
+    before = F.when(at > 0, F.substring(c, F.lit(1), at - 1)).otherwise(c)
+    after = F.when(at > 0, F.substring(c, at + len(sep), F.length(c)))
+    return before, after
+
+
 def explode_words(df: DataFrame, text: str | Column, out: str = "word",
                   keep_empty: bool = False) -> DataFrame:
     """One row per token of ``text`` split on a single space."""

@@ -20,7 +20,7 @@ from ..session import use_utc
 from ..sinks.files import write_csv_partitioned
 from ..sinks.messages import comma_joined, publish_messages
 from ..sources.csv import (scan_csv, scan_csv_strict, scan_csv_typed, scan_delimited_text,
-                           scan_wrapped_csv)
+                           scan_wrapped_csv, sql_over_path)
 from ..sources.files import file_line_counts, scan_whole_files
 
 log = logging.getLogger(__name__)
@@ -171,6 +171,14 @@ def sum_product_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(SUM_PRODUCT_BY_CUSTOMER_QUERY, sales=typed_sales_csv(spark, folder))
 
 
+PRODUCT_CATEGORY_COUNTS_QUERY = "SELECT _c1 AS prod_category, COUNT(*) AS products FROM {src} GROUP BY _c1"
+
+
+def product_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products per category, by SQL straight over the product CSV files (no table)."""
+    return sql_over_path(spark, "csv", _family(folder, "products_*"), PRODUCT_CATEGORY_COUNTS_QUERY)
+
+
 def landing_file_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed file with a 1-based index by name and its physical line count."""
     return file_line_counts(spark, folder)

@@ -5,7 +5,8 @@ import gzip
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import floor_epoch_millis, parse_short_us_date, reformat_date
-from ledgerline.functions.text import boolean_flag, clean_currency, contains_flag, path_basename, unquote
+from ledgerline.functions.text import (boolean_flag, clean_currency, contains_flag, path_basename, slice_fields,
+                                       split_first, unquote)
 from ledgerline.jobs import catalog
 from ledgerline.operators.aggregates import collect_sorted, global_rate, max_valid_by_key
 from ledgerline.operators.nested import extract_nested, flatten_structs
@@ -103,3 +104,11 @@ def test_topic_range_bounds(spark):
     assert got == [(1, "x�"), (2, "x�")]
     opts = kafka_offsets_options("t", 0, 1, 3)
     assert opts["startingOffsets"] == '{"t": {"0": 1}}' and opts["endingOffsets"] == '{"t": {"0": 3}}'
+
+
+def test_slice_and_split_first(spark):
+    df = spark.createDataFrame([('"ab""c"',), ("k=v=w",), ("x",)], "t string")
+    sliced = [r[0] for r in df.select(slice_fields("t", 1, 1)).collect()]
+    assert sliced == ['ab""c', "=v=", ""]
+    before, after = split_first("t", "=")
+    assert [tuple(r) for r in df.select(before, after).collect()] == [('"ab""c"', None), ("k", "v=w"), ("x", None)]
