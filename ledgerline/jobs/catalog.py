@@ -11,7 +11,9 @@ import datetime as dt
 import re
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 AUDIT_SCHEMA = "logged_at timestamp, job string, step string, target string, status int, message string"
@@ -26,6 +28,17 @@ def _ident(name: str) -> str:
     return name
 
 
+def written_rows(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Run ``write`` on ``df`` and return how many rows passed through it.
+
+    The count is an ``Observation`` metric gathered while writing, so verifying a write
+    costs no second scan of its input or of the target table.
+    """
+    obs = Observation()
+    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
+    return int(obs.get.get("rows", 0))
+
+
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Create database ``name`` (optionally at ``location``) if missing; return its name."""
     where = f" LOCATION '{location}'" if location else ""

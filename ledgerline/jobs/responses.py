@@ -76,23 +76,22 @@ def append_new_rows(staging: DataFrame, history_table: str) -> int:
     """Append staging rows not yet in the history (all columns, nulls equal).
 
     Repeated staging rows collapse to one, and a rerun appends nothing.  Staging is
-    left untouched; the appended count is verified against the table before returning.
+    left untouched.  The new rows are frozen with a checkpoint and counted; the append
+    is verified by the number of rows the write itself reports, so the history is
+    scanned once (for the anti join) and never re-counted.
     """
     spark = staging.sparkSession
     distinct = staging.distinct()
     if not spark.catalog.tableExists(history_table):
         distinct.limit(0).write.format("parquet").saveAsTable(history_table)
     history = spark.table(history_table)
-    before = history.count()
     cond = [distinct[c].eqNullSafe(history[c]) for c in staging.columns]
-    new_rows = distinct.join(history, cond, "left_anti")
     ensure_rdd_checkpoint_dir(spark)
-    new_rows = new_rows.checkpoint(eager=True)
+    new_rows = distinct.join(history, cond, "left_anti").checkpoint(eager=True)
     added = new_rows.count()
-    catalog.table_append(new_rows, history_table)
-    after = spark.table(history_table).count()
-    if after != before + added:
-        raise RuntimeError(f"history append not verified: {before} + {added} != {after}")
+    written = catalog.written_rows(new_rows, lambda d: catalog.table_append(d, history_table))
+    if written != added:
+        raise RuntimeError(f"history append not verified: {written} rows written, {added} expected")
     return added
 
 

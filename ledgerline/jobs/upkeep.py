@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path, use_utc
@@ -57,27 +57,29 @@ def retain(spark: SparkSession, table: str, ts_col: str, days: int, as_of: str,
     """Keep rows with ``ts_col`` at or after midnight UTC of ``as_of - days``.
 
     Null times are dropped and future rows stay.  The kept rows are staged as Parquet
-    below the checkpoint root, their count is verified, then the table is overwritten
-    from the staged copy.  Returns ``(rows_before, rows_after)``.
+    below the checkpoint root while the rows seen and kept are counted in the same
+    pass; the staged count is verified, then the table is overwritten from the staged
+    copy and the rows written are checked again.  Returns ``(rows_before, rows_after)``.
     """
     use_utc(spark)
     cutoff = (dt.date.fromisoformat(as_of) - dt.timedelta(days=days)).isoformat()
     source = spark.table(table)
     dtype = source.schema[ts_col].dataType
     keep = F.col(ts_col).isNotNull() & (F.col(ts_col) >= F.lit(cutoff).cast(dtype))
-    before = source.count()
-    expected = source.where(keep).count()
     staged_path = scratch_path(spark, "retain")
-    source.where(keep).write.parquet(staged_path)
+    seen = Observation()
+    observed = source.observe(seen, F.count(F.lit(1)).alias("before"),
+                              F.count(F.when(keep, 1)).alias("kept"))
+    observed.where(keep).write.parquet(staged_path)
+    before, expected = int(seen.get["before"]), int(seen.get["kept"])
     staged = spark.read.parquet(staged_path)
-    staged_rows = staged.count()
-    if staged_rows != expected:
-        raise RuntimeError(f"{table}: staged {staged_rows} rows, expected {expected}")
-    catalog.aligned(staged, spark, table).write.insertInto(table, overwrite=True)
+    if staged.count() != expected:
+        raise RuntimeError(f"{table}: staged rows differ from the {expected} kept rows")
+    after = catalog.written_rows(catalog.aligned(staged, spark, table),
+                                 lambda d: d.write.insertInto(table, overwrite=True))
     spark.catalog.refreshTable(table)
-    after = spark.table(table).count()
     if after != expected:
-        raise RuntimeError(f"{table}: {after} rows after rewrite, expected {expected}")
+        raise RuntimeError(f"{table}: {after} rows written, expected {expected}")
     fs, staged_dir = _fs(spark, staged_path)
     fs.delete(staged_dir, True)
     if audit_table:
