@@ -53,9 +53,12 @@ def write_named_csv(df: DataFrame, directory: str, file_name: str, header: bool
     """
     spark = df.sparkSession
     staging = f"{directory.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    df.repartition(1).write.mode("errorifexists").option("header", header).option("sep", sep).csv(staging)
+    (df.repartition(1).write.mode("errorifexists").option("maxRecordsPerFile", 0)
+     .option("header", header).option("sep", sep).csv(staging))
     fs, staging_path = _hadoop_path(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
+    if len(parts) > 1:
+        raise RuntimeError(f"expected one part file for {file_name!r}, found {len(parts)}")
     target = spark._jvm.org.apache.hadoop.fs.Path(f"{directory.rstrip('/')}/{file_name}")
     if fs.exists(target):
         raise FileExistsError(target.toString())
@@ -87,7 +90,7 @@ def write_file_per_key(df: DataFrame, name_col: str, body_col: str, directory: s
     rows = rows.where(F.col("_ll_name").isNotNull()).repartition("_ll_name")
     sort_cols = ["_ll_name", "_ll_order"] if order_col else ["_ll_name"]
     (rows.sortWithinPartitions(*sort_cols).select("_ll_name", "_ll_body")
-     .write.mode("errorifexists").partitionBy("_ll_name").text(staging))
+     .write.mode("errorifexists").option("maxRecordsPerFile", 0).partitionBy("_ll_name").text(staging))
     fs, staging_path = _hadoop_path(spark, staging)
     jvm = spark._jvm
     names = []
