@@ -31,13 +31,21 @@ _written = catalog.written_rows
 class _Steps:
     """Record every step: status 0 with the row count, or status 1 and re-raise.
 
-    The run log is appended once, by :meth:`flush`, also when a step failed.
+    The run log is appended once, by :meth:`flush`, also when a step failed; inputs
+    shared by several steps are persisted for the run and released there.
     """
 
     def __init__(self, spark: SparkSession, audit_table: str, job: str, run_ts: str):
         self.spark, self.audit_table, self.job, self.run_ts = spark, audit_table, job, run_ts
         self.counts: list[tuple[str, int]] = []
         self.log: list[tuple[str, str, str, int, str]] = []
+        self.kept: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Persist an input several steps read (the parsed request lines) until flush."""
+        df = df.persist()
+        self.kept.append(df)
+        return df
 
     def run(self, step: str, target: str, fn: Callable[[], int]) -> int:
         try:
@@ -50,8 +58,12 @@ class _Steps:
         return rows
 
     def flush(self) -> None:
-        catalog.audit_rows(self.spark, self.audit_table, self.log, self.run_ts)
-        self.log = []
+        try:
+            catalog.audit_rows(self.spark, self.audit_table, self.log, self.run_ts)
+        finally:
+            for df in self.kept:
+                df.unpersist()
+            self.kept, self.log = [], []
 
     def result(self) -> DataFrame:
         return self.spark.createDataFrame(self.counts, "target string, rows bigint")
@@ -82,7 +94,7 @@ def _load_measurement(steps: _Steps, request_lines: DataFrame, member_lines: Dat
     ts = F.lit(run_ts).cast("timestamp")
     stamp_cols = {"process_ts": ts, "create_ts": ts}
     accepted = _gate(request_lines, rq.MEASUREMENT_FOLDER, quarantine)
-    measurement = rq.parse_measurement(accepted)
+    measurement = steps.keep(rq.parse_measurement(accepted))
 
     request = (rq.date_range_rows(measurement, ts).withColumn("create_ts", ts)
                .select("request_id", "process_ts", "create_ts", "description", "start_date", "end_date",
@@ -135,7 +147,7 @@ def _load_control_group(steps: _Steps, request_lines: DataFrame, member_lines: D
                         process_date: str, report_dir: str, quarantine: str, stamp: str) -> _Steps:
     day = F.lit(process_date).cast("date")
     accepted = _gate(request_lines, rq.CONTROL_GROUP_FOLDER, quarantine)
-    control = rq.parse_control(accepted)
+    control = steps.keep(rq.parse_control(accepted))
     requests = rq.control_request_rows(control, day).drop("line_id")
     audiences = rq.control_audience_rows(control)
     request_audience = audiences.select(F.col("request_id").alias("id"), "audience_id", "uri",
