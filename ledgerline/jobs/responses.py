@@ -46,7 +46,12 @@ def channel_metrics(staging: DataFrame) -> DataFrame:
 
 
 def response_documents(metrics: DataFrame, prefix: str, stamp: str) -> DataFrame:
-    """One ``(request_id, filename, json)`` row per request from channel metrics."""
+    """One ``(request_id, filename, json)`` row per request from channel metrics.
+
+    The metrics are hash-partitioned by request once; every nesting level groups by keys
+    that begin with the request id, so none of them shuffles again.
+    """
+    metrics = metrics.repartition("request_id")
     metric = F.struct(F.col("channel"), F.col("status_code").alias("statusCode"),
                       *[F.col(c).alias(name) for c, (name, _) in METRICS.items()],
                       F.col("std_dev_type").alias("stdDevType"))
