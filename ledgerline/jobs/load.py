@@ -105,7 +105,7 @@ def _load_measurement(steps: _Steps, request_lines: DataFrame, member_lines: Dat
     request_audience = (audiences.withColumns(stamp_cols)
                         .select("request_id", "process_ts", "create_ts", "audience_id", "uri", "source",
                                 F.col("declared_count").alias("count")))
-    members = rq.counted_members(member_lines)
+    members = rq.counted_members(member_lines, strip=rq.WHITE_SPACE)
     audience = (rq.match_members(members, audiences).withColumns(stamp_cols)
                 .withColumn("process_date", F.to_date(ts))
                 .select("request_id", "process_ts", "create_ts", "audience_id", "file_name",

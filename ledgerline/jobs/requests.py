@@ -125,9 +125,14 @@ def audience_rows(measurement: DataFrame, control: DataFrame) -> DataFrame:
     return measurement_audience_rows(measurement).unionByName(control_audience_rows(control))
 
 
-def counted_members(member_lines: DataFrame) -> DataFrame:
-    """Member lines whose hash is non-empty after trimming spaces and carriage returns."""
-    member = F.btrim(F.col("member_hash"), F.lit(" \r"))
+MEMBER_TRIM = " \r"
+WHITE_SPACE = " \t\n\r\f\v"
+
+
+def counted_members(member_lines: DataFrame, strip: str = MEMBER_TRIM) -> DataFrame:
+    """Member lines whose hash is non-empty after trimming ``strip`` characters (by
+    default spaces and carriage returns) from both ends; ``member`` is the trimmed hash."""
+    member = F.btrim(F.col("member_hash"), F.lit(strip))
     return (member_lines.withColumn("member", member).where(F.col("member") != "")
             .select("line_id", "file_name", "member"))
 

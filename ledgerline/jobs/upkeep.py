@@ -88,7 +88,8 @@ def retain(spark: SparkSession, table: str, ts_col: str, days: int, as_of: str,
 
 
 def compact(spark: SparkSession, table: str, target_bytes: int) -> int:
-    """Rewrite ``table`` into about ``ceil(bytes / target_bytes)`` files per partition.
+    """Rewrite ``table`` into about ``ceil(bytes / target_bytes)`` files per partition,
+    never more files than the partition had.
 
     The compacted copy is written to a new folder and the table is pointed at it in one
     catalog update, so readers see either the old or the new files, never a mix.  Rows
@@ -102,14 +103,14 @@ def compact(spark: SparkSession, table: str, target_bytes: int) -> int:
     new_location = f"{location.rstrip('/')}_compacted_{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
     if not parts:
         total = sum(b for _, b in files)
-        n = max(1, math.ceil(total / target_bytes))
+        n = max(1, min(math.ceil(total / target_bytes), len(files)))
         df.repartition(n).write.parquet(new_location)
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
     else:
         sizes = (spark.createDataFrame(files, "path string, bytes bigint")
                  .withColumn("_ll_dir", F.regexp_extract("path", r"^(.*)/[^/]+$", 1))
-                 .groupBy("_ll_dir").agg(F.sum("bytes").alias("bytes")))
-        per_dir = {r._ll_dir: max(1, math.ceil(r.bytes / target_bytes)) for r in sizes.collect()}
+                 .groupBy("_ll_dir").agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("files")))
+        per_dir = {r._ll_dir: max(1, min(math.ceil(r.bytes / target_bytes), r.files)) for r in sizes.collect()}
         buckets = spark.createDataFrame(
             [(d.rsplit("/", len(parts))[-len(parts):], n) for d, n in per_dir.items()],
             "values array<string>, n int")

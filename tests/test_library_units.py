@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import floor_epoch_millis, parse_short_us_date, reformat_date
 from ledgerline.functions.text import (boolean_flag, clean_currency, contains_flag, path_basename, slice_fields,
                                        split_first, unquote)
-from ledgerline.jobs import catalog
+from ledgerline.jobs import catalog, upkeep
 from ledgerline.operators.aggregates import collect_sorted, global_rate, max_valid_by_key
 from ledgerline.operators.nested import extract_nested, flatten_structs
 from ledgerline.operators.relational import (filter_latest, filter_recent, project_columns, replace_when,
@@ -112,3 +112,18 @@ def test_slice_and_split_first(spark):
     assert sliced == ['ab""c', "=v=", ""]
     before, after = split_first("t", "=")
     assert [tuple(r) for r in df.select(before, after).collect()] == [('"ab""c"', None), ("k", "v=w"), ("x", None)]
+
+
+def test_compaction_never_adds_files(spark, tmp_path):
+    db = catalog.create_database(spark, "unit_compact_db", str(tmp_path / "wh"))
+    one = f"{db}.one_file"
+    spark.range(5000).coalesce(1).write.saveAsTable(one)
+    assert upkeep.compact(spark, one, 1) == 1
+    assert spark.table(one).count() == 5000
+    parted = f"{db}.parted"
+    (spark.range(3000).withColumn("p", (F.col("id") % 3).cast("int")).repartition(12)
+     .write.partitionBy("p").saveAsTable(parted))
+    before = len(upkeep.data_files(spark, upkeep.table_location(spark, parted)))
+    after = upkeep.compact(spark, parted, 10**9)
+    assert after == 3 < before
+    assert sorted(r.id for r in spark.table(parted).collect()) == list(range(3000))
