@@ -59,10 +59,16 @@ def typed_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def readings_drop_malformed(spark: SparkSession, folder: str, report: bool = True) -> DataFrame:
-    """Weather readings fitting the schema exactly; the discarded count is logged."""
+    """Weather readings fitting the schema exactly; the discarded count is reported.
+
+    With ``report`` the lines that do not fit are counted (one pass over the discarded
+    side only) and logged as a data-quality warning.
+    """
     kept, discarded = scan_csv_strict(spark, _family(folder, "readings_*"), READINGS)
     if report:
-        log.info("readings: %d discarded rows", discarded.count())
+        dropped = discarded.count()
+        if dropped:
+            log.warning("readings: %d malformed rows discarded", dropped)
     return kept
 
 
