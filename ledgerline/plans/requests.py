@@ -185,6 +185,24 @@ def audience_distinct_members_approx(spark: SparkSession, base_dir: str, rsd: fl
         F.count(F.lit(1)).alias("lines"))
 
 
+def audience_members_by_source(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct members (trimmed, lower-cased) and exact line matches per
+    declared audience source of measurement requests (a missing source is its own group).
+
+    Audiences are reduced to distinct (source, file) pairs before meeting the member
+    lines, so a line fans out at most once per source declaring its file; distinct
+    members are HyperLogLog++ sketches merged across tasks.
+    """
+    audiences = rq.measurement_audience_rows(measurement_requests(spark, base_dir))
+    sources = audiences.select("source", F.col("uri").alias("file_name")).distinct()
+    members = rq.counted_members(read_table(spark, base_dir, "member_lines"))
+    matched = members.join(sources, "file_name")
+    return matched.groupBy("source").agg(
+        F.approx_count_distinct(F.lower("member"), rsd).alias("members_approx"),
+        F.count(F.lit(1)).alias("lines"),
+        F.countDistinct("file_name").alias("files"))
+
+
 def control_group_requests(spark: SparkSession, base_dir: str, process_date: str = DEFAULT_RUN_TS[:10]
                            ) -> DataFrame:
     """One row per accepted control-group line and merchant with period bounds."""

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from ledgerline.jobs import requests as rq
 from ledgerline.operators.nested import flatten_structs
 from ledgerline.plans import requests
-from oracle import assert_same
+from oracle import assert_same, duck_rows
 
 CASES = [
     (requests.request_json_gate, requests.REQUEST_JSON_GATE_SQL),
@@ -71,3 +71,17 @@ def test_flatten_collision_raises(spark):
     df = spark.createDataFrame([((1,), 2)], "a struct<b:int>, a_b int")
     with pytest.raises(ValueError):
         flatten_structs(df)
+
+
+@pytest.mark.parametrize("base", ["sf001", "odd_dir"])
+def test_members_by_source_within_bound(spark, request, base):
+    d = request.getfixturevalue(base)
+    got = {r.source: r for r in requests.audience_members_by_source(spark, d).collect()}
+    _, rows = duck_rows(requests._AUDIENCES_SQL + """,
+        s AS (SELECT DISTINCT source, uri FROM aud WHERE kind = 'measurement')
+        SELECT s.source, COUNT(DISTINCT lower(mem.member)), COUNT(*), COUNT(DISTINCT mem.file_name)
+        FROM mem JOIN s ON s.uri = mem.file_name GROUP BY s.source""", d)
+    assert set(got) == {r[0] for r in rows}
+    for source, distinct, lines, files in rows:
+        assert got[source].lines == lines and got[source].files == files
+        assert abs(got[source].members_approx - distinct) <= max(0.05 * distinct, 0)
