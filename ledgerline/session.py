@@ -17,10 +17,20 @@ RUNTIME_DEFAULTS = {
 }
 
 
+# Context settings, fixed when the session starts: no web UI, and checkpoint files of
+# frozen intermediate results are removed once nothing refers to them.
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(app_name: str = "ledgerline", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults and the web UI off."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in STARTUP_DEFAULTS.items():
+        builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     for key, value in {**RUNTIME_DEFAULTS, **(conf or {})}.items():
