@@ -185,22 +185,26 @@ def audience_distinct_members_approx(spark: SparkSession, base_dir: str, rsd: fl
         F.count(F.lit(1)).alias("lines"))
 
 
-def audience_members_by_source(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct members (trimmed, lower-cased) and exact line matches per
+def audience_members_by_source(spark: SparkSession, base_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct members (trimmed, lower-cased), matched lines and files per
     declared audience source of measurement requests (a missing source is its own group).
 
-    Audiences are reduced to distinct (source, file) pairs before meeting the member
-    lines, so a line fans out at most once per source declaring its file; distinct
-    members are HyperLogLog++ sketches merged across tasks.
+    Member lines are reduced per file first: a line count and a HyperLogLog sketch of
+    its members.  Only those per-file rows meet the (source, file) pairs, and the
+    sketches of a source's files are merged, so no member line is repeated per source
+    and a shared file holding a large share of all lines is summarised by many tasks.
     """
     audiences = rq.measurement_audience_rows(measurement_requests(spark, base_dir))
     sources = audiences.select("source", F.col("uri").alias("file_name")).distinct()
     members = rq.counted_members(read_table(spark, base_dir, "member_lines"))
-    matched = members.join(sources, "file_name")
+    per_file = members.groupBy("file_name").agg(
+        F.hll_sketch_agg(F.lower("member"), lg_config_k).alias("_ll_sketch"),
+        F.count(F.lit(1)).alias("_ll_lines"))
+    matched = per_file.join(sources, "file_name")
     return matched.groupBy("source").agg(
-        F.approx_count_distinct(F.lower("member"), rsd).alias("members_approx"),
-        F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("file_name").alias("files"))
+        F.hll_sketch_estimate(F.hll_union_agg("_ll_sketch")).alias("members_approx"),
+        F.sum("_ll_lines").cast("bigint").alias("lines"),
+        F.count(F.lit(1)).alias("files"))
 
 
 def control_group_requests(spark: SparkSession, base_dir: str, process_date: str = DEFAULT_RUN_TS[:10]
