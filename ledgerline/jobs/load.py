@@ -8,8 +8,8 @@ Control-group load: gate, **overwrite the run date's partition** of three tables
 for the same date leaves them unchanged) and write the missing-file and summary reports.
 
 Row counts per target come from ``Observation`` metrics collected while writing, so no
-target is computed twice.  Reports are built from the rows just written (partition
-pruned), not by recomputing the member join.
+target is computed twice.  Reports are built from per-file line counts and declaration
+counts, never from the fanned-out member rows.
 """
 
 from __future__ import annotations
@@ -90,7 +90,6 @@ def load_measurement(request_lines: DataFrame, member_lines: DataFrame, database
 
 def _load_measurement(steps: _Steps, request_lines: DataFrame, member_lines: DataFrame, database: str,
                       run_ts: str, report_dir: str, quarantine: str, stamp: str) -> _Steps:
-    spark = request_lines.sparkSession
     ts = F.lit(run_ts).cast("timestamp")
     stamp_cols = {"process_ts": ts, "create_ts": ts}
     accepted = _gate(request_lines, rq.MEASUREMENT_FOLDER, quarantine)
@@ -118,10 +117,8 @@ def _load_measurement(steps: _Steps, request_lines: DataFrame, member_lines: Dat
         steps.run(name, table, lambda df=df, table=table, parts=parts:
                   _written(df, lambda d: catalog.table_append(d, table, parts)))
 
-    written = (spark.table(f"{database}.audience")
-               .where((F.col("process_date") == F.to_date(ts)) & (F.col("process_ts") == ts)))
-    undeclared = rq.undeclared_files(written)
-    summary = rq.member_summary(written)
+    undeclared = rq.undeclared_files(members, audiences)
+    summary = rq.member_summary(members, audiences)
     steps.run("undeclared_report", f"undeclared_files_{stamp}.csv", lambda: _written(
         undeclared, lambda d: write_named_csv(d, report_dir, f"undeclared_files_{stamp}.csv")))
     steps.run("summary_report", f"audience_summary_{stamp}.csv", lambda: _written(

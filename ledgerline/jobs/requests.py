@@ -149,17 +149,39 @@ def match_members(members: DataFrame, audiences: DataFrame) -> DataFrame:
                          F.lit("").alias("impression_window"))
 
 
-def undeclared_files(matched: DataFrame) -> DataFrame:
-    """Delivered files declared by no request, with their counted line numbers."""
-    per_file = matched.groupBy("file_name").agg(F.count("request_id").alias("aud_count"),
-                                                F.count(F.lit(1)).alias("file_rows"))
-    return per_file.where(F.col("aud_count") == 0)
+def undeclared_files(members: DataFrame, audiences: DataFrame) -> DataFrame:
+    """Delivered files that no request with an id declares, with their counted lines.
+
+    Works on per-file line counts, so the member lines are aggregated once and never
+    repeated per declaring audience.
+    """
+    declared = (audiences.where(F.col("request_id").isNotNull() & F.col("uri").isNotNull())
+                .select(F.col("uri").alias("file_name")).distinct())
+    return (lines_per_file(members).join(declared, "file_name", "left_anti")
+            .select("file_name", F.lit(0).cast("bigint").alias("aud_count"),
+                    F.col("lines").alias("file_rows")))
 
 
-def member_summary(matched: DataFrame) -> DataFrame:
-    """Rows per request and delivered file; the undeclared group has a zero count."""
-    return matched.groupBy("request_id", "file_name").agg(
-        F.count("request_id").alias("aud_count"), F.count(F.lit(1)).alias("file_rows"))
+def member_summary(members: DataFrame, audiences: DataFrame) -> DataFrame:
+    """Matched member rows per request and delivered file, as the member match yields them.
+
+    A file declared ``k`` times by a request gives ``k`` rows per line; a delivered file
+    that no audience declares forms the null-request group with one row per line, which
+    counts 0 in ``aud_count``.  Computed from per-file line counts and per-request
+    declaration counts, without forming the matched rows.
+    """
+    per_file = lines_per_file(members)
+    declared = audiences.groupBy("request_id", F.col("uri").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("_ll_k"))
+    matched = declared.join(per_file, "file_name").select(
+        "request_id", "file_name", (F.col("_ll_k") * F.col("lines")).alias("file_rows"))
+    any_audience = audiences.select(F.col("uri").alias("file_name")).distinct()
+    unmatched = per_file.join(any_audience, "file_name", "left_anti").select(
+        F.lit(None).cast("string").alias("request_id"), "file_name", F.col("lines").alias("file_rows"))
+    rows = matched.unionByName(unmatched)
+    aud = F.when(F.col("request_id").isNotNull(), F.col("file_rows")).otherwise(F.lit(0))
+    return rows.select("request_id", "file_name", aud.cast("bigint").alias("aud_count"),
+                       F.col("file_rows").cast("bigint").alias("file_rows"))
 
 
 def lines_per_file(members: DataFrame) -> DataFrame:

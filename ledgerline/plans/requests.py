@@ -146,22 +146,28 @@ def audience_undeclared_files(spark: SparkSession, base_dir: str, out_dir: str |
 
     The report is computed once, written as one file, and returned from that file.
     """
-    report = rq.undeclared_files(audience_members(spark, base_dir))
+    audiences = rq.measurement_audience_rows(measurement_requests(spark, base_dir))
+    members = rq.counted_members(read_table(spark, base_dir, "member_lines"))
+    report = rq.undeclared_files(members, audiences)
     folder = out_dir or scratch_path(spark, "reports")
     path = write_named_csv(report, folder, f"undeclared_files_{run_stamp(run_ts)}.csv")
     return read_named_csv(spark, path, "file_name string, aud_count bigint, file_rows bigint")
 
 
 AUDIENCE_UNDECLARED_FILES_SQL = _MATCHED_SQL + """
-SELECT file_name, COUNT(request_id) AS aud_count, COUNT(*) AS file_rows FROM matched
-GROUP BY file_name HAVING COUNT(request_id) = 0
+SELECT file_name, CAST(0 AS BIGINT) AS aud_count, COUNT(*) AS file_rows FROM mem
+WHERE file_name NOT IN (SELECT uri FROM aud WHERE kind = 'measurement' AND request_id IS NOT NULL
+                        AND uri IS NOT NULL)
+GROUP BY file_name
 """
 
 
 def audience_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                      run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Member rows per request and delivered file, written as a CSV report (returned from it)."""
-    report = rq.member_summary(audience_members(spark, base_dir))
+    audiences = rq.measurement_audience_rows(measurement_requests(spark, base_dir))
+    members = rq.counted_members(read_table(spark, base_dir, "member_lines"))
+    report = rq.member_summary(members, audiences)
     folder = out_dir or scratch_path(spark, "reports")
     path = write_named_csv(report, folder, f"audience_summary_{run_stamp(run_ts)}.csv")
     return read_named_csv(spark, path, "request_id string, file_name string, aud_count bigint, file_rows bigint")

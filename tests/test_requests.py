@@ -85,3 +85,21 @@ def test_members_by_source_within_bound(spark, request, base):
     for source, distinct, lines, files in rows:
         assert got[source].lines == lines and got[source].files == files
         assert abs(got[source].members_approx - distinct) <= max(0.05 * distinct, 0)
+
+
+def test_member_reports_equal_grouped_matches(spark):
+    # made-up audiences and member lines for the test
+    audiences = spark.createDataFrame(
+        [("r1", "A1", "x.gz"), ("r1", "A2", "x.gz"), ("r2", "A1", "x.gz"), ("r2", "A2", "w.gz"),
+         (None, "A9", "y.gz")], "request_id string, audience_id string, uri string")
+    members = spark.createDataFrame(
+        [(1, "x.gz", "m1"), (2, "x.gz", "m2"), (3, "y.gz", "m3"), (4, "z.gz", "m4"), (5, "z.gz", "m4")],
+        "line_id long, file_name string, member string")
+    matched = rq.match_members(members, audiences)
+    want = {(r.request_id, r.file_name): (r.a, r.n) for r in matched.groupBy("request_id", "file_name").agg(
+        F.count("request_id").alias("a"), F.count(F.lit(1)).alias("n")).collect()}
+    got = {(r.request_id, r.file_name): (r.aud_count, r.file_rows)
+           for r in rq.member_summary(members, audiences).collect()}
+    assert got == want
+    undeclared = {r.file_name: (r.aud_count, r.file_rows) for r in rq.undeclared_files(members, audiences).collect()}
+    assert undeclared == {"y.gz": (0, 1), "z.gz": (0, 2)}
