@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_date_of_micros
 from ..operators.aggregates import flag_rate_by_key, tumbling_rate
 from ..operators.intervals import interval_concurrency, interval_group_ids, interval_merge
 from ..operators.ranking import top_n_per_group
@@ -23,15 +24,10 @@ MICROS_PER_DAY = 86_400_000_000
 DEFAULT_AS_OF = "2026-12-31"
 
 
-def utc_day_of_micros(col: str) -> Column:
-    """UTC calendar date of an epoch-microsecond value (floor division, no time zone)."""
-    return F.date_from_unix_date(F.floor(F.col(col) / MICROS_PER_DAY).cast("int"))
-
-
 def daily_span_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spans per UTC day and endpoint, repeated rows included."""
     spans = read_table(spark, base_dir, "spans")
-    return (spans.groupBy(utc_day_of_micros("span_created_at").alias("span_day"), "endpoint_id")
+    return (spans.groupBy(utc_date_of_micros("span_created_at").alias("span_day"), "endpoint_id")
             .agg(F.count(F.lit(1)).alias("spans")))
 
 
@@ -64,7 +60,7 @@ def busiest_endpoints_per_day(spark: SparkSession, base_dir: str, as_of: str = D
                               days: int = 15, n: int = 10) -> DataFrame:
     """Per day, the ``n`` busiest endpoints among recent spans with their three ranks."""
     spans = read_table(spark, base_dir, "spans").where(recent_filter(as_of, days))
-    daily = (spans.groupBy(utc_day_of_micros("span_created_at").alias("span_day"), "endpoint_id")
+    daily = (spans.groupBy(utc_date_of_micros("span_created_at").alias("span_day"), "endpoint_id")
              .agg(F.count(F.lit(1)).alias("spans")))
     ranked = top_n_per_group(daily, ["span_day"], [F.col("spans").desc(), F.col("endpoint_id").asc()],
                              n, rank_order=[F.col("spans").desc()])
@@ -154,7 +150,7 @@ def spans_avro_round_trip(spark: SparkSession, base_dir: str, path: str | None =
     back = read_avro(spark, target, names)
     return back.withColumns({
         "created_at": F.timestamp_micros("span_created_at"),
-        "created_date": utc_day_of_micros("span_created_at"),
+        "created_date": utc_date_of_micros("span_created_at"),
         "row_created_at": F.timestamp_millis("row_create_ts"),
     })
 
