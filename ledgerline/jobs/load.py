@@ -117,8 +117,9 @@ def _load_measurement(steps: _Steps, request_lines: DataFrame, member_lines: Dat
         steps.run(name, table, lambda df=df, table=table, parts=parts:
                   _written(df, lambda d: catalog.table_append(d, table, parts)))
 
-    undeclared = rq.undeclared_files(members, audiences)
-    summary = rq.member_summary(members, audiences)
+    per_file = steps.keep(rq.lines_per_file(members))
+    undeclared = rq.undeclared_files(members, audiences, per_file)
+    summary = rq.member_summary(members, audiences, per_file)
     steps.run("undeclared_report", f"undeclared_files_{stamp}.csv", lambda: _written(
         undeclared, lambda d: write_named_csv(d, report_dir, f"undeclared_files_{stamp}.csv")))
     steps.run("summary_report", f"audience_summary_{stamp}.csv", lambda: _written(

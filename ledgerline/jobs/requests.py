@@ -149,20 +149,23 @@ def match_members(members: DataFrame, audiences: DataFrame) -> DataFrame:
                          F.lit("").alias("impression_window"))
 
 
-def undeclared_files(members: DataFrame, audiences: DataFrame) -> DataFrame:
+def undeclared_files(members: DataFrame, audiences: DataFrame,
+                     per_file: DataFrame | None = None) -> DataFrame:
     """Delivered files that no request with an id declares, with their counted lines.
 
-    Works on per-file line counts, so the member lines are aggregated once and never
-    repeated per declaring audience.
+    Works on per-file line counts (pass ``per_file`` to share them between reports), so
+    the member lines are aggregated once and never repeated per declaring audience.
     """
     declared = (audiences.where(F.col("request_id").isNotNull() & F.col("uri").isNotNull())
                 .select(F.col("uri").alias("file_name")).distinct())
-    return (lines_per_file(members).join(declared, "file_name", "left_anti")
+    per_file = per_file if per_file is not None else lines_per_file(members)
+    return (per_file.join(declared, "file_name", "left_anti")
             .select("file_name", F.lit(0).cast("bigint").alias("aud_count"),
                     F.col("lines").alias("file_rows")))
 
 
-def member_summary(members: DataFrame, audiences: DataFrame) -> DataFrame:
+def member_summary(members: DataFrame, audiences: DataFrame,
+                   per_file: DataFrame | None = None) -> DataFrame:
     """Matched member rows per request and delivered file, as the member match yields them.
 
     A file declared ``k`` times by a request gives ``k`` rows per line; a delivered file
@@ -170,7 +173,7 @@ def member_summary(members: DataFrame, audiences: DataFrame) -> DataFrame:
     counts 0 in ``aud_count``.  Computed from per-file line counts and per-request
     declaration counts, without forming the matched rows.
     """
-    per_file = lines_per_file(members)
+    per_file = per_file if per_file is not None else lines_per_file(members)
     declared = audiences.groupBy("request_id", F.col("uri").alias("file_name")).agg(
         F.count(F.lit(1)).alias("_ll_k"))
     matched = declared.join(per_file, "file_name").select(
