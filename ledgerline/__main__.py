@@ -16,7 +16,7 @@ import importlib
 import inspect
 import sys
 
-PLAN_MODULES = ["orders", "items", "products", "words", "spans", "discounts", "messages", "cells",
+PLAN_MODULES = ["orders", "customers", "items", "products", "words", "spans", "discounts", "messages", "cells",
                 "requests", "responses"]
 
 
