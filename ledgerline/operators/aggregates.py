@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .sequences import prefix_aggregate
+
 
 def sum_by_key(df: DataFrame, keys: Sequence[str], value: str, out: str = "total",
                decimal: str | None = "decimal(18,2)", require_value: bool = True) -> DataFrame:
@@ -75,11 +77,26 @@ def collect_sorted(df: DataFrame, keys: Sequence[str], value: Column | str, out:
 
 
 def running_sum(df: DataFrame, key: Sequence[str], order: str, value: str, out: str,
-                descending: bool = False) -> DataFrame:
-    """Cumulative sum of ``value`` per key in ``order``; peers share their total."""
-    o = F.col(order).desc() if descending else F.col(order).asc()
-    w = Window.partitionBy(*key).orderBy(o).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out, F.sum(value).over(w))
+                descending: bool = False, distributed: bool = False) -> DataFrame:
+    """Cumulative sum of ``value`` per key in ``order``; peers share their total.
+
+    The default is a window per key, right when each key has few rows (for example one
+    row per day).  With ``distributed`` rows are first summed per key and order value,
+    the running sum is carried across range partitions (so a key holding a large share
+    of the rows is spread over many tasks), and the totals are joined back.
+    """
+    if not distributed:
+        o = F.col(order).desc() if descending else F.col(order).asc()
+        w = Window.partitionBy(*key).orderBy(o).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(out, F.sum(value).over(w))
+    per_value = df.groupBy(*key, order).agg(F.sum(value).alias("_ll_v"))
+    o = F.col(order).desc_nulls_last() if descending else F.col(order).asc_nulls_first()
+    running = prefix_aggregate(per_value, key, [o], F.col("_ll_v"), out, how="sum").drop("_ll_v")
+    cond = [df[c].eqNullSafe(running[c]) for c in [*key, order]]
+    joined = df.join(running, cond)
+    for c in [*key, order]:
+        joined = joined.drop(running[c])
+    return joined
 
 
 def tumbling_rate(df: DataFrame, keys: Sequence[str], ts: str, flag: Column | str,

@@ -56,8 +56,8 @@ def prefix_aggregate(df: DataFrame, key: Sequence[str], order: Sequence[str | Co
                      partitions: int | None = None, tagged: bool = False) -> DataFrame:
     """Add ``out``: the running ``sum`` or ``max`` of ``value`` per ``key`` along ``order``.
 
-    With ``inclusive`` the current row counts; otherwise only rows before it.  A running
-    sum over no rows is 0; a running maximum over no rows is null.  Rows with equal
+    With ``inclusive`` the current row counts; otherwise only rows before it.  As in SQL,
+    a running sum or maximum over no non-null value is null.  Rows with equal
     ``(key, order)`` are taken in one fixed order.  Pass ``tagged=True`` when ``df`` is
     already the output of :func:`range_tagged` on ``(key, order)``.
     """
@@ -76,7 +76,9 @@ def prefix_aggregate(df: DataFrame, key: Sequence[str], order: Sequence[str | Co
     carry = slices.select(*key, _PART, agg("_ll_slice").over(w_carry).alias("_ll_carry"))
     joined = _null_safe_join(local, carry, [*key, _PART])
     if how == "sum":
-        combined = F.coalesce(F.col("_ll_local"), F.lit(0)) + F.coalesce(F.col("_ll_carry"), F.lit(0))
+        both_null = F.col("_ll_local").isNull() & F.col("_ll_carry").isNull()
+        combined = F.when(~both_null, F.coalesce(F.col("_ll_local"), F.lit(0))
+                          + F.coalesce(F.col("_ll_carry"), F.lit(0)))
     else:
         combined = F.greatest(F.col("_ll_local"), F.col("_ll_carry"))
     result = joined.withColumn(out, combined).drop("_ll_local", "_ll_carry", _VAL)

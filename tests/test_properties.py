@@ -4,6 +4,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgerline.operators.aggregates import running_sum
 from ledgerline.operators.ranking import global_index, rank_by_value
 from ledgerline.operators.sequences import prefix_aggregate, range_tagged
 from ledgerline.streaming.sinks import batch_rows, write_batch
@@ -74,3 +75,13 @@ def test_replayed_batch_replaces_its_own_output(spark, tmp_path):
     out = batch_rows(spark, sink)
     assert out.count() == 3
     assert out.where("batch_id = 1").count() == 1
+
+
+@settings(**SETTINGS)
+@given(rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "a"]), st.integers(0, 6),
+                               st.one_of(st.none(), st.integers(-5, 5))), min_size=1, max_size=60))
+def test_distributed_running_sum_equals_the_window(spark, rows):
+    df = spark.createDataFrame([(k, o, v, i) for i, (k, o, v) in enumerate(rows)], "k string, o int, v int, i int")
+    plain = {r.i: r.s for r in running_sum(df, ["k"], "o", "v", "s").collect()}
+    spread = {r.i: r.s for r in running_sum(df, ["k"], "o", "v", "s", distributed=True).collect()}
+    assert plain == spread
