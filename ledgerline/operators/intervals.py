@@ -26,14 +26,18 @@ def label_periods(df: DataFrame, key: str, start: str, end: str,
 
     In ``(key, start, end)`` order an interval opens a new period when its start is
     strictly above the greatest end seen before it; touching intervals therefore merge.
+    The labelled rows are checkpointed, since callers read them more than once.
     """
     tagged = range_tagged(df, [F.col(key).asc(), F.col(start).asc(), F.col(end).asc()])
     tagged = prefix_aggregate(tagged, [key], [], F.col(end), "_ll_prev_end", how="max",
                               inclusive=False, tagged=True)
+    # Each pass reads its input twice (slice-local values and slice totals); freezing
+    # the first pass keeps the second from recomputing it in both branches.
+    tagged = tagged.checkpoint(eager=True)
     opens = F.col("_ll_prev_end").isNull() | (F.col(start) > F.col("_ll_prev_end"))
     tagged = prefix_aggregate(tagged, [key], [], F.when(opens, F.col(start)), out, how="max",
                               inclusive=True, tagged=True)
-    return tagged.drop("_ll_prev_end", _MID, _PART)
+    return tagged.drop("_ll_prev_end", _MID, _PART).checkpoint(eager=True)
 
 
 def interval_merge(df: DataFrame, key: str, start: str, end: str,
