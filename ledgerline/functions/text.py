@@ -12,9 +12,10 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def normalize_text(col: str | Column) -> Column:
-    """Lower-case, then delete every character but ASCII letters, digits and spaces."""
-    return F.regexp_replace(F.lower(_c(col)), r"[^a-z0-9 ]", "")
+def normalize_text(col: str | Column, keep: str = " ") -> Column:
+    """Lower-case, then delete every character but ASCII letters, digits and ``keep``
+    (spaces by default; add a newline to normalise whole documents line by line)."""
+    return F.regexp_replace(F.lower(_c(col)), "[^a-z0-9" + _quote(keep) + "]", "")
 
 
 def clean_currency(col: str | Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import normalize_text
 from ..operators.ranking import dense_rank_of_value, top_n_numbered
 from ..tables import read_table, spread
 
@@ -21,7 +22,7 @@ def normalized_words(docs: DataFrame, text: str = "text") -> DataFrame:
     newline, yields exactly the words of normalising each line on its own (words never
     cross a line, and blank lines give no words) with one expression per document.
     """
-    norm = F.regexp_replace(F.lower(F.col(text)), r"[^a-z0-9 \n]", "")
+    norm = normalize_text(text, keep=" \n")
     words = docs.select(F.explode(F.split(norm, r"[ \n]", -1)).alias("word"))
     return words.where(F.col("word") != "")
 
