@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.functions.text import char_ngrams, field_count, normalize_text
 from ledgerline.plans import items, products, words

@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.jobs import responses as rs
 from ledgerline.plans import responses
