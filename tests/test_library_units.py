@@ -127,3 +127,9 @@ def test_compaction_never_adds_files(spark, tmp_path):
     after = upkeep.compact(spark, parted, 10**9)
     assert after == 3 < before
     assert sorted(r.id for r in spark.table(parted).collect()) == list(range(3000))
+
+
+def test_half_up_and_half_even_rounding(spark):
+    r = spark.range(1).select(F.round(F.lit(2.665), 2).alias("up"), F.bround(F.lit(2.665), 2).alias("even"),
+                              F.round(F.lit(0.5), 0).alias("up0"), F.bround(F.lit(2.5), 0).alias("even0")).first()
+    assert (r.up, r.even, r.up0, r.even0) == (2.67, 2.66, 1.0, 2.0)
