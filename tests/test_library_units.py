@@ -8,7 +8,9 @@ from ledgerline.functions.dates import floor_epoch_millis, parse_short_us_date,
 from ledgerline.functions.text import (boolean_flag, clean_currency, contains_flag, path_basename, slice_fields,
                                        split_first, unquote)
 from ledgerline.jobs import catalog, upkeep
-from ledgerline.operators.aggregates import collect_sorted, global_rate, max_valid_by_key
+from ledgerline.jobs import requests as rq
+from ledgerline.operators.aggregates import (collect_sorted, flag_rate_by_key, global_rate, max_valid_by_key,
+                                             mean_of_window_rates, tumbling_rate)
 from ledgerline.operators.nested import extract_nested, flatten_structs
 from ledgerline.operators.relational import (filter_latest, filter_recent, project_columns, replace_when,
                                              stamp_run)
@@ -133,3 +135,27 @@ def test_half_up_and_half_even_rounding(spark):
     r = spark.range(1).select(F.round(F.lit(2.665), 2).alias("up"), F.bround(F.lit(2.665), 2).alias("even"),
                               F.round(F.lit(0.5), 0).alias("up0"), F.bround(F.lit(2.5), 0).alias("even0")).first()
     assert (r.up, r.even, r.up0, r.even0) == (2.67, 2.66, 1.0, 2.0)
+
+
+def test_rates_windows_and_their_unweighted_mean(spark):
+    df = spark.createDataFrame([("k", 0, 1), ("k", 4, 0), ("k", 9, 0), ("k", 10, 1)], "k string, s int, flag int")
+    df = df.withColumn("ts", F.timestamp_seconds("s"))
+    overall = flag_rate_by_key(df, ["k"], "flag").first()
+    assert overall.percent == 50.0
+    windows = tumbling_rate(df, ["k"], "ts", "flag", "10 seconds")
+    assert sorted(round(r.percent, 2) for r in windows.collect()) == [33.33, 100.0]
+    assert round(mean_of_window_rates(windows, ["k"]).first().mean_percent, 2) == 66.67
+
+
+def test_declared_and_delivered_files_reconcile(spark):
+    # made-up declarations and member lines for the test
+    audiences = spark.createDataFrame([("r1", "A1", "x.gz"), ("r1", "A2", "y.gz")],
+                                      "request_id string, audience_id string, uri string")
+    members = spark.createDataFrame([(1, "x.gz", "a"), (2, "x.gz", "b"), (3, "z.gz", "c"), (4, "z.gz", "d"),
+                                     (5, "z.gz", "e")], "line_id long, file_name string, member string")
+    assert [tuple(r) for r in rq.undeclared_files(members, audiences).collect()] == [("z.gz", 0, 3)]
+    summary = {(r.request_id, r.file_name): (r.aud_count, r.file_rows)
+               for r in rq.member_summary(members, audiences).collect()}
+    assert summary == {("r1", "x.gz"): (2, 2), (None, "z.gz"): (0, 3)}
+    missing = [(r.id, r.uri) for r in rq.missing_control_files(audiences, members).collect()]
+    assert missing == [("r1", "y.gz")]
