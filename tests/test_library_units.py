@@ -159,3 +159,23 @@ def test_declared_and_delivered_files_reconcile(spark):
     assert summary == {("r1", "x.gz"): (2, 2), (None, "z.gz"): (0, 3)}
     missing = [(r.id, r.uri) for r in rq.missing_control_files(audiences, members).collect()]
     assert missing == [("r1", "y.gz")]
+
+
+def test_retention_is_idempotent_and_expiry_removes_folders(spark, tmp_path):
+    db = catalog.create_database(spark, "unit_upkeep_db", str(tmp_path / "wh"))
+    rows = [(i, dt.datetime(2026, 12, 1) + dt.timedelta(days=i)) for i in range(-10, 10)] + [(99, None)]
+    df = spark.createDataFrame(rows, "id int, ts timestamp")
+    catalog.table_ctas(df, f"{db}.events")
+    first = upkeep.retain(spark, f"{db}.events", "ts", 5, "2026-12-06")
+    second = upkeep.retain(spark, f"{db}.events", "ts", 5, "2026-12-06")
+    assert first == (21, 10) and second == (10, 10)
+    assert min(r.ts for r in spark.table(f"{db}.events").collect()) == dt.datetime(2026, 12, 1)
+    parted = df.where("ts IS NOT NULL").withColumn("d", F.to_date("ts"))
+    parted.write.partitionBy("d").saveAsTable(f"{db}.daily")
+    location = upkeep.table_location(spark, f"{db}.daily")
+    dropped = upkeep.expire_partitions(spark, f"{db}.daily", "d", 3, "2026-12-06")
+    assert dropped == [f"d=2026-11-{day:02d}" for day in range(21, 31)] + ["d=2026-12-01", "d=2026-12-02"]
+    remaining = {p.split("=", 1)[1] for p in upkeep.table_partitions(spark, f"{db}.daily")}
+    assert min(remaining) == "2026-12-03" and len(remaining) == 8
+    folders = {path.split("/")[-2] for path, _ in upkeep.data_files(spark, location)}
+    assert folders == {f"d={day}" for day in remaining}
