@@ -163,8 +163,9 @@ def _load_control_group(steps: _Steps, request_lines: DataFrame, member_lines: D
         steps.run(name, table, lambda df=df, table=table:
                   _written(df, lambda d: catalog.table_overwrite_partitions(d, table, ["process_date"])))
 
-    missing = rq.missing_control_files(audiences, members)
-    summary = rq.control_summary(audiences, members)
+    per_file = steps.keep(rq.lines_per_file(members))
+    missing = rq.missing_control_files(audiences, members, per_file)
+    summary = rq.control_summary(audiences, members, per_file)
     steps.run("missing_report", f"control_missing_files_{stamp}.csv", lambda: _written(
         missing, lambda d: write_named_csv(d, report_dir, f"control_missing_files_{stamp}.csv")))
     steps.run("summary_report", f"control_summary_{stamp}.csv", lambda: _written(

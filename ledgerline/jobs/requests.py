@@ -203,18 +203,21 @@ def control_request_rows(control: DataFrame, process_date: Column) -> DataFrame:
         F.explode("r.merchants").alias("merchant_id"), process_date.alias("process_date"))
 
 
-def missing_control_files(control_audiences: DataFrame, members: DataFrame) -> DataFrame:
+def missing_control_files(control_audiences: DataFrame, members: DataFrame,
+                          per_file: DataFrame | None = None) -> DataFrame:
     """Declared control-group files with no counted member line."""
-    delivered = members.select(F.col("file_name").alias("_ll_f")).distinct()
+    files = per_file if per_file is not None else members
+    delivered = files.select(F.col("file_name").alias("_ll_f")).distinct()
     declared = control_audiences.select(F.col("request_id").alias("id"), "audience_id", "uri").distinct()
     missing = declared.join(delivered, declared.uri == delivered._ll_f, "left_anti")
     return missing.withColumn("aud_count", F.lit(0).cast("bigint"))
 
 
-def control_summary(control_audiences: DataFrame, members: DataFrame) -> DataFrame:
+def control_summary(control_audiences: DataFrame, members: DataFrame,
+                    per_file: DataFrame | None = None) -> DataFrame:
     """Counted lines per distinct declared (request, file); a file counts once per request."""
     declared = control_audiences.select(F.col("request_id").alias("id"), "uri").distinct()
-    counts = lines_per_file(members)
+    counts = per_file if per_file is not None else lines_per_file(members)
     joined = declared.join(counts, declared.uri == counts.file_name, "left")
     return joined.select("id", "uri", F.coalesce("lines", F.lit(0)).cast("bigint").alias("aud_count"))
 
