@@ -59,16 +59,16 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents that :func:`find_copies` keeps, with all their columns."""
+    def row_name(row_id: Column, digest: Column, length: Column) -> Column:
+        return F.sha2(F.concat_ws("/", digest, length, row_id).cast("binary"), 256)
+
     kept = (find_copies(docs, id_column, text_column).where("kept")
-            .select(F.col("id").alias("_kept_id"), F.lower(F.hex("digest")).alias("_kept_digest"),
-                    F.col("length").alias("_kept_length")))
+            .select(row_name(F.col("id").cast("string"), F.lower(F.hex("digest")), F.col("length")).alias("_row_name")))
     text = F.col(text_column)
-    keyed = (docs.withColumn("_digest", text_digest(text))
-             .withColumn("_length", F.length(F.coalesce(text, F.lit(""))))
-             .dropDuplicates([id_column, "_digest", "_length"]))
-    same = (keyed[id_column].eqNullSafe(kept["_kept_id"]) & (keyed["_digest"] == kept["_kept_digest"])
-            & (keyed["_length"] == kept["_kept_length"]))
-    return keyed.join(kept, same, "left_semi").drop("_digest", "_length")
+    named = docs.withColumn("_row_name", row_name(F.col(id_column).cast("string"), text_digest(text),
+                                                  F.length(F.coalesce(text, F.lit("")))))
+    # Both steps need the rows of a name together, so the texts are shuffled once.
+    return named.dropDuplicates(["_row_name"]).join(kept, "_row_name", "left_semi").drop("_row_name")
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
