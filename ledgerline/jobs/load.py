@@ -51,7 +51,7 @@ class _Steps:
         try:
             rows = fn()
         except Exception as exc:
-            self.log.append((self.job, step, target, 1, str(exc)[:500]))
+            self.log.append((self.job, step, target, 1, str(exc)))
             raise
         self.log.append((self.job, step, target, 0, f"{rows} rows"))
         self.counts.append((step, rows))

@@ -44,8 +44,9 @@ CONTROL_SCHEMA = (
 
 def is_json_object(body: str | Column) -> Column:
     """True when the text (surrounding white space allowed) is one JSON object."""
-    b = F.trim(F.col(body) if isinstance(body, str) else body)
-    return F.coalesce(F.json_object_keys(b).isNotNull() & b.endswith("}"), F.lit(False))
+    b = F.col(body) if isinstance(body, str) else body
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1  # nothing before or after it
+    return F.coalesce(F.json_object_keys(b).isNotNull() & alone, F.lit(False))
 
 
 def gate_request_lines(lines: DataFrame) -> DataFrame:
@@ -65,23 +66,23 @@ def gate_request_lines(lines: DataFrame) -> DataFrame:
             .drop("_ll_ok", "_ll_file_ok"))
 
 
-def request_id(body: str = "body") -> Column:
-    """The request id, written ``requestId``, ``requestid`` or ``id``."""
-    return F.coalesce(F.get_json_object(body, "$.requestId"), F.get_json_object(body, "$.requestid"),
-                      F.get_json_object(body, "$.id"))
+def request_id(*names: str, body: str = "body") -> Column:
+    """The first of the named fields that a request has."""
+    return F.coalesce(*(F.get_json_object(body, f"$.{name}") for name in names))
 
 
 def parse_measurement(accepted: DataFrame) -> DataFrame:
     """Accepted measurement lines with ``request_id`` and the parsed request ``r``."""
     return (accepted.where(F.col("folder") == MEASUREMENT_FOLDER)
-            .select("line_id", "file_name", "body", request_id().alias("request_id"),
+            .select("line_id", "file_name", "body", request_id("requestId", "requestid").alias("request_id"),
                     F.from_json("body", MEASUREMENT_SCHEMA).alias("r")))
 
 
 def parse_control(accepted: DataFrame) -> DataFrame:
     """Accepted control-group lines with the parsed request ``r``."""
     return (accepted.where(F.col("folder") == CONTROL_GROUP_FOLDER)
-            .select("line_id", "file_name", "body", F.from_json("body", CONTROL_SCHEMA).alias("r")))
+            .select("line_id", "file_name", "body", F.from_json("body", CONTROL_SCHEMA).alias("r"),
+                    request_id("requestId", "requestid", "id").alias("request_id")))
 
 
 def date_range_rows(measurement: DataFrame, run_ts: Column) -> DataFrame:
@@ -114,7 +115,7 @@ def measurement_audience_rows(measurement: DataFrame) -> DataFrame:
 def control_audience_rows(control: DataFrame) -> DataFrame:
     """One row per audience declared by a control-group request line (no source)."""
     c = control.select("line_id", F.lit("control_group").alias("kind"),
-                       F.col("r.id").alias("request_id"), F.explode("r.audiences").alias("a"))
+                       "request_id", F.explode("r.audiences").alias("a"))
     return c.select("line_id", "kind", "request_id", F.col("a.id").alias("audience_id"),
                     F.col("a.uri").alias("uri"), F.lit(None).cast("string").alias("source"),
                     F.col("a.count").alias("declared_count"))

@@ -124,7 +124,7 @@ def generate_responses(staging: DataFrame, out_dir: str, history_table: str, aud
         added = append_new_rows(staging, history_table)
         log.append((job, "history", history_table, 0, f"{added} rows"))
     except Exception as exc:
-        log.append((job, "failed", out_dir, 1, str(exc)[:500]))
+        log.append((job, "failed", out_dir, 1, str(exc)))
         raise
     finally:
         catalog.audit_rows(spark, audit_table, log, run_ts)
@@ -137,7 +137,7 @@ def written_files(spark: SparkSession, out_dir: str, files: list[tuple[str, str]
     if not files:
         return kinds.withColumn("lines", F.lit(0).cast("bigint"))
     lines = (spark.read.text(out_dir.rstrip("/") + "/*")
-             .select(F.col("_metadata.file_name").alias("file_name"))
+             .select(F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"))
              .groupBy("file_name").agg(F.count(F.lit(1)).alias("lines")))
     return kinds.join(lines, "file_name", "left").select(
         "file_name", "kind", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))

@@ -74,7 +74,7 @@ def explode_code_list(df: DataFrame, list_col: str, sep: str = ",", out: str = "
                       trim: bool = True) -> DataFrame:
     """One row per element of a delimited code list; empty codes and null lists drop."""
     piece = F.trim(F.col("_ll_piece")) if trim else F.col("_ll_piece")
-    return (df.withColumn("_ll_piece", F.explode(F.split(F.col(list_col), sep)))
+    return (df.withColumn("_ll_piece", F.explode(F.split(F.col(list_col), rf"\Q{sep}\E")))
             .withColumn(out, piece).drop("_ll_piece")
             .where(F.col(out) != ""))
 

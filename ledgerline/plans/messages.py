@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..jobs.requests import is_json_object
 from ..operators.messages import parse_sales
 from ..session import scratch_path
 from ..sinks.files import write_json_lines
@@ -32,7 +33,7 @@ def device_json_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Named values pulled from raw device JSON by path; null when missing or invalid."""
     devices = messages_of(read_table(spark, base_dir, "message_log"), "devices")
     return devices.select("partition", "offset",
-                          *[F.get_json_object("text", p).alias(n) for n, p in DEVICE_PATHS.items()])
+                          *[F.when(is_json_object("text"), F.get_json_object("text", p)).alias(n) for n, p in DEVICE_PATHS.items()])
 
 
 DEVICE_JSON_PATHS_SQL = """
@@ -53,7 +54,8 @@ SALES_OUTPUT = ["partition", "offset", "txn_no", "txn_dt", "mem_num", "store_id"
 def parsed_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every sales message parsed and validated."""
     sales = messages_of(read_table(spark, base_dir, "message_log"), "sales")
-    return parse_sales(sales).select(*SALES_OUTPUT, "text")
+    return (parse_sales(sales).withColumn("paid", F.col("paid").cast("decimal(38,2)"))
+            .select(*SALES_OUTPUT, "text"))
 
 
 def parse_sales_messages(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -77,7 +79,7 @@ s AS (SELECT *, string_split(regexp_replace(v, ',+$', ''), ',') AS f FROM m),
 r AS (SELECT *, CASE
         WHEN v IS NULL THEN 'null'
         WHEN len(f) <> 7 THEN 'fields'
-        WHEN NOT COALESCE(regexp_full_match(f[6], '-?[0-9]+') AND TRY_CAST(f[6] AS INTEGER) > 0, false) THEN 'qty'
+        WHEN NOT COALESCE(regexp_full_match(f[6], '-?[0-9]+') AND TRY_CAST(f[6] AS HUGEINT) > 0, false) THEN 'qty'
         WHEN NOT COALESCE(regexp_full_match(f[7], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'), false) THEN 'paid'
         WHEN length(f[1]) <= 3 THEN 'short_id'
         WHEN length(f[2]) <= 9 THEN 'short_date' END AS reason FROM s)
@@ -87,8 +89,8 @@ SELECT "partition", "offset",
        CASE WHEN reason IS NULL THEN f[3] END AS mem_num,
        CASE WHEN reason IS NULL THEN f[4] END AS store_id,
        CASE WHEN reason IS NULL THEN f[5] END AS sku_id,
-       CASE WHEN reason IS NULL THEN CAST(f[6] AS INTEGER) END AS qty,
-       CASE WHEN reason IS NULL THEN CAST(f[7] AS DECIMAL(18,2)) END AS paid,
+       CASE WHEN reason IS NULL THEN CAST(f[6] AS BIGINT) END AS qty,
+       CASE WHEN reason IS NULL THEN CAST(f[7] AS DECIMAL(38,2)) END AS paid,
        reason, reason IS NULL AS strict_valid,
        reason IS NULL OR reason IN ('short_id', 'short_date') AS loose_valid
 FROM r

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalize_text
 from ..operators.ranking import dense_rank_of_value, top_n_numbered
-from ..tables import read_table, spread
+from ..tables import read_table
 
 
 def normalized_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -29,7 +29,7 @@ def normalized_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of each normalised word over all document lines."""
-    docs = spread(read_table(spark, base_dir, "documents").select("text"))
+    docs = read_table(spark, base_dir, "documents").select("text")
     return normalized_words(docs).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -28,6 +28,10 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     df.write.mode(mode).json(path)
 
 
+# Spaces around a value are part of it; the CSV writer drops them unless told otherwise.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_text(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """One text line per row from a string column."""
     df.select(F.col(column).cast("string")).write.mode(mode).text(path)
@@ -41,7 +45,7 @@ def write_csv_partitioned(df: DataFrame, path: str, partition_cols: list[str], s
     execution splits a partition holding a large share of the rows.
     """
     (df.hint("rebalance", *partition_cols).write.mode(mode).partitionBy(*partition_cols)
-     .option("header", header).option("sep", sep).csv(path))
+     .option("header", header).option("sep", sep).options(**KEEP_SPACES).csv(path))
 
 
 def write_named_csv(df: DataFrame, directory: str, file_name: str, header: bool = True,
@@ -54,7 +58,7 @@ def write_named_csv(df: DataFrame, directory: str, file_name: str, header: bool
     spark = df.sparkSession
     staging = f"{directory.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     (df.repartition(1).write.mode("errorifexists").option("maxRecordsPerFile", 0)
-     .option("header", header).option("sep", sep).csv(staging))
+     .option("header", header).option("sep", sep).options(**KEEP_SPACES).csv(staging))
     fs, staging_path = _hadoop_path(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if len(parts) > 1:

@@ -34,7 +34,7 @@ def scan_csv(spark: SparkSession, path: str | Sequence[str], names: Sequence[str
     """
     paths = [path] if isinstance(path, str) else list(path)
     return (spark.read.schema(_all_strings(names)).option("sep", sep).option("header", header)
-            .option("mode", "PERMISSIVE").csv(paths))
+            .option("escape", '"').option("lineSep", "\n").option("mode", "PERMISSIVE").csv(paths))
 
 
 def typed_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -20,7 +20,7 @@ MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 def utf8(col: str | Column) -> Column:
     """Binary as UTF-8 text; invalid bytes become the replacement character, null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.cast("string")
+    return F.make_valid_utf8(c.cast("string"))
 
 
 def read_message_log(spark: SparkSession, fmt: str = "parquet", path: str | None = None,
