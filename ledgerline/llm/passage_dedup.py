@@ -101,6 +101,8 @@ def find_repeats(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
 
     def match(table: pa.Table) -> pa.Table:
         table = table.sort_by([("id", "ascending"), ("print", "ascending"), ("start", "ascending")])
+        once = np.unique(table["content"].to_numpy(), return_index=True)[1]  # rows may repeat
+        table = table.take(pa.array(np.sort(once)))
         pieces = table["bytes"].to_pylist()
         sizes = np.array([len(p) for p in pieces])
         offsets, windows = np.cumsum(sizes) - sizes, sizes - length + 1
@@ -117,7 +119,7 @@ def find_repeats(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
 
     share_package(spark)
     texts = printed.join(wanted, printed["id"].eqNullSafe(wanted["_id"]) & (printed["print"] == wanted["_print"]))
-    partly = (map_batches(texts.dropDuplicates(["id", "print"]).select("id", "print", "text", "cuts"), fetch,
+    partly = (map_batches(texts.select("id", "print", "text", "cuts"), fetch,
                           f"bucket int, content long, id {kind}, print long, start long, bytes binary")
               .groupBy("bucket").applyInArrow(match, "content long, from long, to long")
               .groupBy("content").agg(F.collect_set(F.struct("from", "to")).alias("found")))
