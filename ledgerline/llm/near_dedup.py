@@ -9,7 +9,9 @@ all others of its group:
    shingles' hashes are counted in packed form; most documents of a corpus leave here.
 3. Sets that share a PartEnum signature are tied to one of them.  The connected components
    are clusters outside of which no set has a similar one.
-4. Within a cluster all sets are compared exactly, in blocks of bounded size.
+4. Passages that very many texts share would tie these clusters together.  They are split by the
+   sets' rarest shingles, of which similar sets have one in common too.
+5. Within a cluster all sets are compared exactly, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..tables import read_table
 from .components import connected_components
-from .partenum import NEAR, signatures
+from .partenum import NEAR, rarest, signatures
 from .staging import staged
 from .wordhash import shingle_sets
 from .workers import map_batches, share_package, type_name
@@ -32,12 +34,13 @@ from .workers import map_batches, share_package, type_name
 WORDS = 5
 SLICE = 512  # documents handled at a time in a task
 BLOCK = 1000  # sets of a cluster compared at a time
+COUNTERS = 1 << 20  # for how common shingles are; several shingles may share one
 COMMON = 48  # sets from which a shingle is counted by matrix product
 
 
 def _key(elements: np.ndarray) -> int:
-    """A 64-bit name for a set."""
-    return int.from_bytes(hashlib.blake2b(elements.tobytes(), digest_size=8).digest(), "little", signed=True)
+    """A name for a set: 63 bits, never negative."""
+    return int.from_bytes(hashlib.blake2b(elements.tobytes(), digest_size=8).digest(), "little") >> 1
 
 
 def _name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,13 +86,50 @@ def _unpacked(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], owner[order]
 
 
-def _count_shared(table: pa.Table) -> pa.Table:
-    """How many shingles of each set also occur in another set."""
+def _count_shared(table: pa.Table, parts: int) -> pa.Table:
+    """How many shingles of each set also occur in another set, dealt out by the sets' keys."""
     hashes, owner = _unpacked(table, np.uint32)
     same = hashes[1:] == hashes[:-1]
     shared = np.append(same, False) | np.append(False, same)
     keys, counts = np.unique(owner[shared], return_counts=True)
-    return pa.table({"key": keys, "shared": counts.astype(np.int64)})
+    order = np.argsort(keys % parts, kind="stable")
+    keys, counts = keys[order], counts[order].astype("<u4")
+    runs = [(int(keys[first] % parts), keys[first:last].tobytes(), counts[first:last].tobytes())
+            for _, first, last in zip(*_runs(keys % parts))]
+    return pa.table({name: pa.array([run[i] for run in runs], kind)
+                     for i, (name, kind) in enumerate([("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])})
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """The sum of each set's counts."""
+    keys, place = np.unique(np.frombuffer(b"".join(table["keys"].to_pylist()), np.int64), return_inverse=True)
+    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4")
+    return pa.table({"key": keys, "shared": np.bincount(place, counts, len(keys)).astype(np.int64)})
+
+
+def _count_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's sets the shingles of each counter occur, in 64 rows."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        values = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+        counts += np.bincount((values % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+    if counts.any():
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(64), pa.int32()), pa.array([c.tobytes() for c in np.split(counts, 64)], pa.binary())],
+            ["place", "counts"])
+
+
+def _sum_counters(table: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(c, np.int64) for c in table["counts"].to_pylist())
+    return pa.table({"place": table["place"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+
+def _commonness(elements: DataFrame) -> np.ndarray:
+    """The order of magnitude of each counter over all sets: one megabyte for any corpus."""
+    kind = "place int, counts binary"
+    rows = map_batches(elements.select("elements"), _count_sets, kind).groupBy("place").applyInArrow(_sum_counters, kind)
+    counts = b"".join(r["counts"] for r in sorted(rows.collect(), key=lambda r: r["place"]))
+    return np.log2(np.frombuffer(counts or bytes(8), np.int64) + 1).astype(np.uint8)
 
 
 def _tie(table: pa.Table) -> pa.Table:
@@ -107,6 +147,20 @@ def _by_hash(df: DataFrame, pack: Callable, use: Callable, schema: str) -> DataF
     return map_batches(df, pack, PACKED).groupBy("part").applyInArrow(use, schema)
 
 
+def _maybe_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``id`` is among ``ids``, and a few others.
+
+    Both are compared by one of 2^25 bits, so what is broadcast never exceeds four megabytes.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 25)) + 1
+    bits = (ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("_bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("_bits")))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (rows.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("_bucket"))
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).drop("_bucket", "_bits"))
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all intersections."""
     n = len(sets)
@@ -183,15 +237,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 if new:
                     yield _short(_packed(list(new.items()), parts))
 
-    def pack_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), SLICE):
-                own = batch.slice(at, SLICE)
-                yield _packed([(k, signatures(np.frombuffer(s, np.uint64)))
-                               for k, s in zip(own.column(0).to_pylist(), own.column(1).to_pylist())], parts)
-
-    shared = (_by_hash(texts.select("text"), pack_shingles, _count_shared, "key long, shared long")
-              .groupBy("key").agg(F.sum("shared").alias("shared")))
+    shared = (_by_hash(texts.select("text"), pack_shingles, lambda table: _count_shared(table, parts),
+                       "part int, keys binary, counts binary")
+              .groupBy("part").applyInArrow(_add_up, "key long, shared long"))
     sets = (named.where("size > 0").groupBy("key")
             .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.count(F.lit(1)).alias("copies")))
     likely = staged(sets.join(shared, "key").where(F.col("shared") * 100 >= F.col("size") * NEAR), "likely-sets")
@@ -207,11 +255,25 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     ["key", "copies", "elements"]).filter(pa.array(right))
 
     chosen = likely.select("key", "copies", F.col("id").alias("_id"))
-    elements = staged(map_batches(chosen.join(texts, texts["id"].eqNullSafe(chosen["_id"]))
+    whole_texts = _maybe_in(texts, likely)
+    elements = staged(map_batches(chosen.join(whole_texts, whole_texts["id"].eqNullSafe(chosen["_id"]))
                                   .select("key", "copies", "text"), read_sets, "key long, copies long, elements binary")
                       .dropDuplicates(["key"]), "set-elements")
-    clusters = staged(connected_components(_by_hash(elements.select("key", "elements"), pack_signatures, _tie,
-                                                    "a long, b long")), "set-clusters")
+    common = _commonness(elements)
+
+    def pack_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), SLICE):
+                own = batch.slice(at, SLICE)
+                sets = [(k, np.frombuffer(s, np.uint64)) for k, s in zip(*(c.to_pylist() for c in own.columns))]
+                yield _packed([(k, signatures(s)) for k, s in sets], parts)
+                yield _packed([(~k, rarest(s, common)) for k, s in sets], parts)  # negative: a graph of its own
+
+    tied = staged(connected_components(_by_hash(elements.select("key", "elements"), pack_signatures, _tie,
+                                                "a long, b long")), "tied-sets")
+    by_rarest = tied.select(F.bitwise_not("node").alias("node"), F.col("root").alias("other"))
+    clusters = staged(tied.where("node >= 0").join(by_rarest, "node")
+                      .select("node", F.xxhash64("root", "other").alias("root")), "set-clusters")
     blocks = clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     compared = staged(

@@ -61,6 +61,18 @@ def test_near_duplicates_match_brute_force(spark):
     assert Counter(map(tuple, found)) == brute_force_groups(rows)
 
 
+def test_common_passages_do_not_hide_near_duplicates(spark):
+    rng = random.Random(8)
+    draw = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passages, rows = [draw(60) for _ in range(3)], []
+    for _ in range(60):
+        own = draw(40)
+        for tail in ("", " one more", " two more"):
+            rows.append((len(rows), " ".join(rng.sample(passages, 2)) + " " + own + tail))
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, found)) == brute_force_groups(rows)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_dedup.near_duplicates(frame(spark, [])).count() == 0
 
