@@ -133,14 +133,21 @@ def _commonness(elements: DataFrame) -> np.ndarray:
 
 
 def _tie(table: pa.Table) -> pa.Table:
-    """Tie all sets that have a signature in common to the smallest of them."""
+    """Tie each set to the smallest one that it reaches over signatures of this part."""
     hashes, owner = _unpacked(table, np.uint64)
+    keys, place = np.unique(owner, return_inverse=True)
     _, starts, ends = _runs(hashes)
-    if not starts:
-        return pa.table({"a": owner, "b": owner})
-    least = np.repeat(np.minimum.reduceat(owner, starts), np.subtract(ends, starts))
-    pairs = np.unique(np.stack([owner, least])[:, owner != least], axis=1)
-    return pa.table({"a": pairs[0], "b": pairs[1]})
+    root = np.arange(len(keys))
+    while starts:
+        least = np.repeat(np.minimum.reduceat(root[place], starts), np.subtract(ends, starts))
+        nearer = root.copy()
+        np.minimum.at(nearer, place, least)
+        nearer = nearer[nearer]
+        if (nearer == root).all():
+            break
+        root = nearer
+    moved = root != np.arange(len(keys))
+    return pa.table({"a": keys[moved], "b": keys[root[moved]]})
 
 
 def _by_hash(df: DataFrame, pack: Callable, use: Callable, schema: str) -> DataFrame:
