@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
+from .membership import mark_likely
 from .staging import staged
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -60,15 +61,19 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents that :func:`find_copies` keeps, with all their columns."""
     def row_name(row_id: Column, digest: Column, length: Column) -> Column:
-        return F.sha2(F.concat_ws("/", digest, length, row_id).cast("binary"), 256)
+        return F.unhex(F.sha2(F.concat_ws("/", digest, length, row_id).cast("binary"), 256))
 
-    kept = (find_copies(docs, id_column, text_column).where("kept")
-            .select(row_name(F.col("id").cast("string"), F.lower(F.hex("digest")), F.col("length")).alias("_row_name")))
+    found = staged(find_copies(docs, id_column, text_column)
+                   .select("kept", row_name(F.col("id").cast("string"), F.lower(F.hex("digest")), F.col("length"))
+                           .alias("_row_name")), "kept-rows")
     text = F.col(text_column)
     named = docs.withColumn("_row_name", row_name(F.col(id_column).cast("string"), text_digest(text),
                                                   F.length(F.coalesce(text, F.lit("")))))
-    # Both steps need the rows of a name together, so the texts are shuffled once.
-    return named.dropDuplicates(["_row_name"]).join(kept, "_row_name", "left_semi").drop("_row_name")
+    # A row whose name no dropped row has is the only one of that name, and stays where it is.
+    marked = mark_likely(named, found.where("not kept"), "_row_name")
+    doubtful = (marked.where("_likely").join(found.where("kept"), "_row_name", "left_semi")
+                .dropDuplicates(["_row_name"]))
+    return marked.where("not _likely").unionByName(doubtful).drop("_row_name", "_likely")
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ..tables import read_table
 from .components import connected_components
+from .membership import mark_likely
 from .partenum import NEAR, rarest, signatures
 from .staging import staged
 from .wordhash import shingle_sets
@@ -154,20 +155,6 @@ def _by_hash(df: DataFrame, pack: Callable, use: Callable, schema: str) -> DataF
     return map_batches(df, pack, PACKED).groupBy("part").applyInArrow(use, schema)
 
 
-def _maybe_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``id`` is among ``ids``, and a few others.
-
-    Both are compared by one of 2^25 bits, so what is broadcast never exceeds four megabytes.
-    """
-    place = F.pmod(F.xxhash64("id"), F.lit(1 << 25)) + 1
-    bits = (ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("_bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("_bits")))
-    bit = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-    return (rows.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("_bucket"))
-            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).drop("_bucket", "_bits"))
-
-
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all intersections."""
     n = len(sets)
@@ -262,7 +249,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     ["key", "copies", "elements"]).filter(pa.array(right))
 
     chosen = likely.select("key", "copies", F.col("id").alias("_id"))
-    whole_texts = _maybe_in(texts, likely)
+    whole_texts = mark_likely(texts, likely, "id").where("_likely")
     elements = staged(map_batches(chosen.join(whole_texts, whole_texts["id"].eqNullSafe(chosen["_id"]))
                                   .select("key", "copies", "text"), read_sets, "key long, copies long, elements binary")
                       .dropDuplicates(["key"]), "set-elements")
@@ -309,8 +296,13 @@ def _short(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
-    kept = near_duplicates(docs, id_column).where(F.col("id").eqNullSafe(F.col("component"))).select("id").distinct()
-    return docs.join(kept, docs[id_column].eqNullSafe(kept["id"]), "left_semi")
+    found = staged(near_duplicates(docs, id_column)
+                   .select(F.col("id").alias("_id"), F.col("id").eqNullSafe(F.col("component")).alias("stays")),
+                   "near-duplicates")
+    leaving = found.where("not stays").select(F.col("_id").alias(id_column))
+    marked = mark_likely(docs, leaving, id_column)
+    doubtful = marked.where("_likely").join(found.where("stays"), F.col(id_column).eqNullSafe(F.col("_id")), "left_semi")
+    return marked.where("not _likely").unionByName(doubtful).drop("_likely")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import corpus_pipeline
 from ledgerline.llm import exact_dedup, mixing, near_dedup, passage_dedup, sharding
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.membership import mark_likely
 from oracle import assert_same
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_chars long, size long, score double"
@@ -75,6 +76,24 @@ def test_common_passages_do_not_hide_near_duplicates(spark):
 
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_dedup.near_duplicates(frame(spark, [])).count() == 0
+    assert near_dedup.drop_near_duplicates(frame(spark, [])).count() == 0
+
+
+def test_drop_near_duplicates_keeps_the_smallest_id_with_all_columns(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(4, " ".join(words), "x"), (2, " ".join([*words, "more"]), None), (7, "one two three", "x"),
+            (8, None, "x"), (9, "", None), (None, "another text", "x")]
+    kept = near_dedup.drop_near_duplicates(frame(spark, rows))
+    assert kept.columns == frame(spark, rows).columns
+    assert Counter(r["doc_id"] for r in kept.collect()) == Counter([2, 7, 8, 9, None])
+
+
+def test_marking_never_misses_a_member(spark):
+    rows = spark.range(5000).selectExpr("nullif(id, 0) AS id")
+    marked = mark_likely(rows, rows.where("id is null or id % 7 = 3"), "id").collect()
+    assert all(r["_likely"] for r in marked if r["id"] is None or r["id"] % 7 == 3)
+    assert sum(r["_likely"] for r in marked) < 750
+    assert not any(r["_likely"] for r in mark_likely(rows, rows.limit(0), "id").collect())
 
 
 def test_components_of_a_long_chain(spark):
