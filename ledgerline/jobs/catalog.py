@@ -35,7 +35,10 @@ def written_rows(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
     costs no second scan of its input or of the target table.
     """
     obs = Observation()
-    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
+    # This rule replaces the steps before an empty shuffle, and with them the metric.
+    with session_setting(df.sparkSession, "spark.sql.adaptive.optimizer.excludedRules",
+                         "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"):
+        write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
     return int(obs.get.get("rows", 0))
 
 
@@ -96,6 +99,29 @@ def table_insert_partition(df: DataFrame, table: str, spec: dict[str, str]) -> N
     spark.catalog.refreshTable(table)
 
 
+def table_replace_partition(df: DataFrame, table: str, spec: dict[str, str]) -> None:
+    """Replace exactly the partition that ``spec`` names; no rows in ``df`` leave it empty.
+
+    Creates the table when missing; ``df`` then has to hold the partition columns.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        df.write.format("parquet").partitionBy(*spec).saveAsTable(table)
+        return
+    rows = aligned(df, spark, table).drop(*spec).hint("rebalance")
+    spark.sql(f"INSERT OVERWRITE TABLE {_ident(table)} PARTITION ({partition_spec(spec)}) SELECT * FROM {{rows}}",
+              rows=rows)
+    spark.catalog.refreshTable(table)
+
+
+def partition_spec(values: dict[str, str | None]) -> str:
+    """Partition values as they stand in a ``PARTITION (...)`` clause."""
+    def literal(value: str | None) -> str:
+        return "null" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    return ", ".join(f"`{name}` = {literal(value)}" for name, value in values.items())
+
+
 def table_overwrite_partitions(df: DataFrame, table: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay as they are."""
     spark = df.sparkSession

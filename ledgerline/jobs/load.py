@@ -161,7 +161,7 @@ def _load_control_group(steps: _Steps, request_lines: DataFrame, member_lines: D
                      ("control_audience", control_audience)]:
         table = f"{database}.{name}"
         steps.run(name, table, lambda df=df, table=table:
-                  _written(df, lambda d: catalog.table_overwrite_partitions(d, table, ["process_date"])))
+                  _written(df, lambda d: catalog.table_replace_partition(d, table, {"process_date": process_date})))
 
     per_file = steps.keep(rq.lines_per_file(members))
     missing = rq.missing_control_files(audiences, members, per_file)

@@ -2,13 +2,15 @@
 
 Rewrites stage the new contents first, verify the staged row count, and only then
 replace the table, so an error leaves the table as it was.  Driver-side loops run over
-catalog entries (tables, partitions, files), never over data rows.
+catalog entries (tables and partitions), never over files or data rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
+from functools import reduce
+from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,12 @@ def table_partitions(spark: SparkSession, table: str) -> list[str]:
     return sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect())
 
 
+def partition_values(name: str) -> dict[str, str | None]:
+    """The values in a partition's name, as ``k=a%3Ab`` stands for ``a:b``."""
+    pairs = (part.split("=", 1) for part in name.split("/"))
+    return {unquote(k): None if v == "__HIVE_DEFAULT_PARTITION__" else unquote(v) for k, v in pairs}
+
+
 def data_files(spark: SparkSession, location: str) -> list[tuple[str, int]]:
     """``(path, bytes)`` of the data files below a table location (metadata only)."""
     fs, root = _fs(spark, location)
@@ -58,8 +66,10 @@ def retain(spark: SparkSession, table: str, ts_col: str, days: int, as_of: str,
 
     Null times are dropped and future rows stay.  The kept rows are staged as Parquet
     below the checkpoint root while the rows seen and kept are counted in the same
-    pass; the staged count is verified, then the table is overwritten from the staged
-    copy and the rows written are checked again.  Returns ``(rows_before, rows_after)``.
+    pass; the staged count is verified, then the whole table is overwritten from the
+    staged copy, whatever the session's overwrite mode, and its rows are counted again.
+    If that fails, the error names the staged copy, which holds every row to keep.
+    Returns ``(rows_before, rows_after)``.
     """
     use_utc(spark)
     cutoff = (dt.date.fromisoformat(as_of) - dt.timedelta(days=days)).isoformat()
@@ -72,14 +82,19 @@ def retain(spark: SparkSession, table: str, ts_col: str, days: int, as_of: str,
                               F.count(F.when(keep, 1)).alias("kept"))
     observed.where(keep).write.parquet(staged_path)
     before, expected = int(seen.get["before"]), int(seen.get["kept"])
-    staged = spark.read.parquet(staged_path)
+    staged = spark.read.schema(source.schema).parquet(staged_path)
     if staged.count() != expected:
         raise RuntimeError(f"{table}: staged rows differ from the {expected} kept rows")
-    after = catalog.written_rows(catalog.aligned(staged, spark, table),
-                                 lambda d: d.write.insertInto(table, overwrite=True))
-    spark.catalog.refreshTable(table)
-    if after != expected:
-        raise RuntimeError(f"{table}: {after} rows written, expected {expected}")
+    try:
+        with catalog.session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+            catalog.aligned(staged, spark, table).write.insertInto(table, overwrite=True)
+        spark.catalog.refreshTable(table)
+        after = spark.table(table).count()
+        if after != expected:
+            raise RuntimeError(f"{table}: {after} rows left, expected {expected}")
+    except Exception as error:
+        error.add_note(f"All rows to keep are in {staged_path}")
+        raise
     fs, staged_dir = _fs(spark, staged_path)
     fs.delete(staged_dir, True)
     if audit_table:
@@ -91,39 +106,39 @@ def compact(spark: SparkSession, table: str, target_bytes: int) -> int:
     """Rewrite ``table`` into about ``ceil(bytes / target_bytes)`` files per partition,
     never more files than the partition had.
 
-    The compacted copy is written to a new folder and the table is pointed at it in one
-    catalog update, so readers see either the old or the new files, never a mix.  Rows
-    are unchanged.  Returns the new number of data files.  The old files are left in
-    place for the owner to remove once no reader uses them.
+    The compacted copy is written to a new folder and its rows are counted before the
+    catalog is pointed at it, one partition after the other.  A partition holds the same
+    rows before and after, so readers see every row once at any moment.  Returns the new
+    number of data files.  The old files are left in place for the owner to remove once
+    no reader uses them.
     """
-    location = table_location(spark, table)
+    location = table_location(spark, table).rstrip("/")
     parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     df = spark.table(table)
-    files = data_files(spark, location)
-    new_location = f"{location.rstrip('/')}_compacted_{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
-    if not parts:
-        total = sum(b for _, b in files)
-        n = max(1, min(math.ceil(total / target_bytes), len(files)))
-        df.repartition(n).write.parquet(new_location)
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
+    new_location = f"{location}_compacted_{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
+    files = df.select(*[F.col(p).alias(f"_ll_{p}") for p in parts], F.col("_metadata.file_path").alias("_ll_path"),
+                      F.col("_metadata.file_size").alias("_ll_bytes")).distinct()
+    wanted = F.least(F.ceil(F.sum("_ll_bytes") / target_bytes), F.count(F.lit(1))).cast("int").alias("_ll_files")
+    if parts:
+        sizes = files.groupBy(*[f"_ll_{p}" for p in parts]).agg(wanted)
+        same = reduce(and_, (df[p].eqNullSafe(sizes[f"_ll_{p}"]) for p in parts))
+        copy = (df.join(sizes, same).withColumn("_ll_salt", F.pmod(F.hash(*[df[c] for c in df.columns]), "_ll_files"))
+                .repartition(*parts, "_ll_salt").select(*df.columns))
     else:
-        sizes = (spark.createDataFrame(files, "path string, bytes bigint")
-                 .withColumn("_ll_dir", F.regexp_extract("path", r"^(.*)/[^/]+$", 1))
-                 .groupBy("_ll_dir").agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("files")))
-        per_dir = {r._ll_dir: max(1, min(math.ceil(r.bytes / target_bytes), r.files)) for r in sizes.collect()}
-        buckets = spark.createDataFrame(
-            [(d.rsplit("/", len(parts))[-len(parts):], n) for d, n in per_dir.items()],
-            "values array<string>, n int")
-        keyed = buckets.select(*[F.split(F.col("values")[i], "=", 2)[1].alias(p) for i, p in enumerate(parts)], "n")
-        typed = keyed.select(*[F.col(p).cast(df.schema[p].dataType).alias(p) for p in parts], "n")
-        salted = (df.join(F.broadcast(typed), parts)
-                  .withColumn("_ll_salt", F.pmod(F.hash(*df.columns), F.col("n")))
-                  .repartition(*parts, "_ll_salt").drop("n", "_ll_salt"))
-        salted.write.partitionBy(*parts).parquet(new_location)
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
-        spark.sql(f"MSCK REPAIR TABLE {table}")
+        copy = df.repartition(files.agg(wanted).first()[0] or 1)
+    before = df.count()
+    written = catalog.written_rows(copy, lambda d: d.write.partitionBy(*parts).parquet(new_location))
+    if written != before:
+        raise RuntimeError(f"{table}: {written} rows in the compacted copy, {before} in the table")
+    for name in table_partitions(spark, table):
+        folder = f"{new_location}/{name}"
+        fs, path = _fs(spark, folder)
+        if fs.exists(path):  # a partition without rows stays where it is
+            spec = catalog.partition_spec(partition_values(name))
+            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
     spark.catalog.refreshTable(table)
-    return len(data_files(spark, new_location))
+    return spark.table(table).select("_metadata.file_path").distinct().count()
 
 
 def expire_partitions(spark: SparkSession, table: str, date_col: str, days: int, as_of: str,
@@ -136,14 +151,11 @@ def expire_partitions(spark: SparkSession, table: str, date_col: str, days: int,
     cutoff = dt.date.fromisoformat(as_of) - dt.timedelta(days=days)
     expired = []
     for name in table_partitions(spark, table):
-        spec = dict(kv.split("=", 1) for kv in name.split("/"))
-        value = spec.get(date_col)
-        if value and value != "__HIVE_DEFAULT_PARTITION__" and dt.date.fromisoformat(value) < cutoff:
+        value = partition_values(name).get(date_col)
+        if value and dt.date.fromisoformat(value) < cutoff:
             expired.append(name)
     if expired:
-        specs = ", ".join("PARTITION (" + ", ".join(f"{k} = '{v}'" for k, v in
-                                                     (kv.split("=", 1) for kv in n.split("/"))) + ")"
-                          for n in expired)
+        specs = ", ".join(f"PARTITION ({catalog.partition_spec(partition_values(n))})" for n in expired)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
         spark.catalog.refreshTable(table)
     if audit_table:

@@ -14,6 +14,7 @@ from ledgerline.operators.aggregates import (collect_sorted, flag_rate_by_key, g
 from ledgerline.operators.nested import extract_nested, flatten_structs
 from ledgerline.operators.relational import (filter_latest, filter_recent, project_columns, replace_when,
                                              stamp_run)
+from ledgerline.sinks.messages import publish_messages
 from ledgerline.sources.csv import scan_csv_strict, scan_wrapped_csv
 from ledgerline.sources.files import scan_lines_with_filename
 from ledgerline.sources.json import json_corrupt_gate, scan_json
@@ -108,6 +109,19 @@ def test_topic_range_bounds(spark):
     assert opts["startingOffsets"] == '{"t": {"0": 1}}' and opts["endingOffsets"] == '{"t": {"0": 3}}'
 
 
+def test_published_messages_are_read_back_by_offset(spark, tmp_path):
+    path = str(tmp_path / "log")
+    for first in (0, 50):
+        publish_messages(spark.range(first, first + 50), "t", F.lit("k"), F.col("id").cast("string"), path=path)
+    log = spark.read.parquet(path)
+    assert log.select("offset").distinct().count() == 100
+    partition = log.first()["partition"]
+    ordered = [int(r.text) for r in topic_range(log, "t", partition, 0).orderBy("offset").collect()]
+    assert ordered == list(range(100))
+    tenth = log.orderBy("offset").collect()[10]["offset"]
+    assert topic_range(log, "t", partition, 0, tenth).count() == 10
+
+
 def test_slice_and_split_first(spark):
     df = spark.createDataFrame([('"ab""c"',), ("k=v=w",), ("x",)], "t string")
     sliced = [r[0] for r in df.select(slice_fields("t", 1, 1)).collect()]
@@ -131,6 +145,39 @@ def test_compaction_never_adds_files(spark, tmp_path):
     assert sorted(r.id for r in spark.table(parted).collect()) == list(range(3000))
 
 
+def test_compaction_keeps_null_and_escaped_partitions(spark, tmp_path):
+    db = catalog.create_database(spark, "unit_escaped_db", str(tmp_path / "wh"))
+    rows = [(1, "a:b", dt.date(2026, 1, 1)), (2, None, dt.date(2026, 1, 1)), (3, "it's 5%", None), (4, "c", None)]
+    table = f"{db}.odd_values"
+    spark.createDataFrame(rows, "v int, k string, d date").write.partitionBy("k", "d").saveAsTable(table)
+    assert upkeep.compact(spark, table, 1 << 20) == 4
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == rows
+    paths = [r[0] for r in spark.table(table).select("_metadata.file_path").collect()]
+    assert all("_compacted_" in path for path in paths)
+    new_location = upkeep.table_location(spark, table)
+    assert sorted(r.v for r in spark.read.parquet(new_location).collect()) == [1, 2, 3, 4]
+
+
+def test_retention_ignores_the_session_overwrite_mode(spark, tmp_path):
+    db = catalog.create_database(spark, "unit_retain_db", str(tmp_path / "wh"))
+    rows = [(1, dt.datetime(2026, 1, 1), "old"), (2, dt.datetime(2026, 12, 5), "new")]
+    spark.createDataFrame(rows, "v int, ts timestamp, k string").write.partitionBy("k").saveAsTable(f"{db}.events")
+    with catalog.session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        assert upkeep.retain(spark, f"{db}.events", "ts", 5, "2026-12-06") == (2, 1)
+    assert [r.v for r in spark.table(f"{db}.events").collect()] == [2]
+
+
+def test_an_empty_rerun_empties_its_partition(spark, tmp_path):
+    db = catalog.create_database(spark, "unit_rerun_db", str(tmp_path / "wh"))
+    df = spark.createDataFrame([(1, dt.date(2026, 1, 1)), (2, dt.date(2026, 1, 2))], "v int, d date")
+    df.write.partitionBy("d").saveAsTable(f"{db}.t")
+    day = {"d": "2026-01-02"}
+    for rows in (df.where("v = 2"), df.where("v > 2")):
+        written = catalog.written_rows(rows, lambda d: catalog.table_replace_partition(d, f"{db}.t", day))
+        assert written == rows.count()
+    assert [r.v for r in spark.table(f"{db}.t").collect()] == [1]
+
+
 def test_half_up_and_half_even_rounding(spark):
     r = spark.range(1).select(F.round(F.lit(2.665), 2).alias("up"), F.bround(F.lit(2.665), 2).alias("even"),
                               F.round(F.lit(0.5), 0).alias("up0"), F.bround(F.lit(2.5), 0).alias("even0")).first()
