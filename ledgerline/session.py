@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,17 +47,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Staging copies, stream checkpoints and lineage cuts go below it, so that every
-    executor (and a restarted driver) sees them.  A job never invents a machine-local
-    folder: the setting must be present.
+    executor (and a restarted driver) sees them.  Without the setting they go to the
+    warehouse, which all of them share as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-        # A single-machine session (development, tests) has no shared storage to name;
-        # its own temporary folder is what every task of it can see.
-        root = tempfile.mkdtemp(prefix="ledgerline-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+    root = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
     return root.rstrip("/")
 
 
