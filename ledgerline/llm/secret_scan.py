@@ -44,7 +44,7 @@ ALPHABETS = {
     "base32": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "base64": b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
-TOKEN_BYTES = ALPHABETS["base64"] + b"-_="
+TOKEN_BYTES = ALPHABETS["base64"] + b"-_"
 STEPS = 1000  # histogram steps of the coincidence index, which lies between 0 and 1
 
 
@@ -60,7 +60,11 @@ _IN_TOKEN = _table(TOKEN_BYTES) >= 0
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of unbroken tokens; none reaches over the end of a text."""
+    """Starts and ends of unbroken tokens; none reaches over the end of a text.
+
+    An equals sign ends a token, so a value is apart from the name it is assigned to.  One or two
+    of them that nothing follows are padding and belong to the token.
+    """
     inside = np.zeros(len(data) + 1, bool)
     np.take(_IN_TOKEN, data, out=inside[:-1])
     change = np.flatnonzero(inside[1:] != inside[:-1]) + 1
@@ -72,7 +76,13 @@ def _tokens(data: np.ndarray, offsets: np.ndarray, shortest: int) -> tuple[np.nd
         if at >= 0 and starts[at] < edge < ends[at]:
             starts, ends = np.insert(starts, at + 1, edge), np.insert(ends, at, edge)
     long = ends - starts >= shortest
-    return starts[long], ends[long]
+    starts, ends = starts[long], ends[long]
+    limits = offsets[np.searchsorted(offsets, starts, "right")] if len(starts) else ends
+    equals, padded = np.append(data, np.uint8(0)) == 61, ends
+    for _ in range(2):
+        padded = padded + ((padded < limits) & equals[padded])
+    goes_on = (padded < limits) & (inside[padded] | equals[padded])
+    return starts, np.where(goes_on, ends, padded)
 
 
 def _encoding(token: np.ndarray) -> tuple[str, np.ndarray]:
