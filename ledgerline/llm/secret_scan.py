@@ -2,16 +2,18 @@
 
 Known patterns are assignments to password-like names, cloud access keys and hexadecimal
 strings.  Any other unbroken token is put through a randomness battery for the encoding its
-characters suggest:
+characters suggest, which gives one probability that language looks like this by chance:
 
-* a chi-squared test of how evenly the alphabet is used.  Ordinary text of the same length sets
-  the null hypothesis: its expected unevenness follows from the corpus's own letter counts.
-  Benjamini-Hochberg over all tokens of the corpus turns this into one cut-off per encoding and
-  length, so short tokens have to be much more even than long ones relative to their chance;
-* a runs test and a serial correlation test, which a token must not fail as a random string.
+* the likelihood ratio of random characters against language.  Language uses letters as often as
+  the corpus does and seldom changes between small letters, capitals, digits and signs.  A ratio of
+  r or more has a chance of at most 1 / r in language, whatever the length;
+* a chi-squared test of how evenly the alphabet is used, a runs test and a serial correlation test.
+  A token that fails one of them as a random string counts as language.
 
-Two passes over the texts, no shuffle of texts: the first gathers letter counts and a histogram
-of bounded size, the second reports the findings.
+Benjamini-Hochberg over all tokens of the corpus turns the probabilities into one cut-off.
+
+Three passes over the texts, no shuffle of texts: the first counts letters, the second gathers a
+histogram of bounded size, the third reports the findings.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +45,12 @@ ALPHABETS = {
     "hex": b"0123456789abcdef",
     "HEX": b"0123456789ABCDEF",
     "base32": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base36": b"abcdefghijklmnopqrstuvwxyz0123456789",
+    "BASE36": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
     "base64": b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 TOKEN_BYTES = ALPHABETS["base64"] + b"-_"
-STEPS = 1000  # histogram steps of the coincidence index, which lies between 0 and 1
+CLASSES = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"+/-_"]
 
 
 def _table(alphabet: bytes) -> np.ndarray:
@@ -57,6 +62,18 @@ def _table(alphabet: bytes) -> np.ndarray:
 _PLACES = {name: _table(alphabet) for name, alphabet in ALPHABETS.items()}
 _PLACES["base64"][[45, 95]] = [62, 63]  # the URL-safe variant writes - and _ for + and /
 _IN_TOKEN = _table(TOKEN_BYTES) >= 0
+_CLASS = np.full(256, -1, np.int8)
+for _number, _members in enumerate(CLASSES):
+    _CLASS[list(_members)] = _number
+
+
+class Language(NamedTuple):
+    """How likely the corpus makes characters, and the evidence a token needs to count as random."""
+
+    letters: np.ndarray  # per byte, the logarithm of its share in its class
+    change: float  # logarithm of the chance that the next character is of a certain other class
+    stay: float
+    least: float
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,74 +110,85 @@ def _encoding(token: np.ndarray) -> tuple[str, np.ndarray]:
     return "base64", np.empty(0, int)
 
 
-def _length_band(n: int) -> int:
-    """Lengths up to 64 stand alone, longer ones share bands that widen by an eighth."""
-    return n if n <= 64 else 64 + int(math.log(n / 64) / math.log(1.125))
-
-
-def _band_length(band: int) -> int:
-    return band if band <= 64 else int(64 * 1.125 ** (band - 64))
-
-
-def _measure(data: np.ndarray, start: int, end: int) -> tuple[str, int, int, np.ndarray] | None:
-    """Encoding, length band and coincidence step of a token, and its characters as places."""
-    while end > start and data[end - 1] == 61:  # padding
-        end -= 1
-    name, places = _encoding(data[start:end])
-    n = len(places)
+def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each byte occurs, and at 256 and 257 how often its class stays and changes."""
+    counts = np.zeros(258, np.int64)
+    for batch in batches:
+        data, offsets = text_bytes(batch.column(0))
+        counts[:256] += np.bincount(data, minlength=256)
+        kinds = np.append(_CLASS[data], np.int8(-1))
+        pairs = (kinds[1:] >= 0) & (kinds[:-1] >= 0)
+        pairs[offsets[1:-1][offsets[1:-1] > 0] - 1] = False  # the next text begins
+        changes = int((pairs & (kinds[1:] != kinds[:-1])).sum())
+        counts[256:] += [int(pairs.sum()) - changes, changes]
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(258)), pa.array(counts)], ["step", "n"])
+
+
+def _language(counts: np.ndarray) -> Language:
+    """The language of a corpus; capitals are used like small letters."""
+    counts = counts + 1.0
+    small, capital = (list(members) for members in CLASSES[:2])
+    counts[small] = counts[capital] = counts[small] + counts[capital]
+    letters = np.zeros(256)
+    for members in map(list, CLASSES):
+        letters[members] = np.log(counts[members] / counts[members].sum())
+    change = counts[257] / counts[256:].sum()
+    return Language(letters, math.log(change / (len(CLASSES) - 1)), math.log(1 - change), math.inf)
+
+
+def _evidence(token: np.ndarray, language: Language) -> int:
+    """Logarithm of the likelihood ratio of chance against language, rounded down; 0 if a test
+    speaks against chance."""
+    token = token[:len(token) - int((token[-2:] == 61).sum())]  # without padding
+    name, places = _encoding(token)
+    n, size = len(places), len(ALPHABETS[name])
     if n < SHORTEST_TOKEN:
-        return None
-    counts = np.bincount(places)
-    return name, _length_band(n), int(STEPS * float((counts * (counts - 1)).sum()) / (n * (n - 1))), places
+        return 0
+    kinds = _CLASS[token]
+    changes = int((kinds[1:] != kinds[:-1]).sum())
+    spoken = (float(language.letters[token].sum()) - math.log(len(CLASSES))
+              + changes * language.change + (n - 1 - changes) * language.stay)
+    ratio = int(-n * math.log(size) - spoken)
+    return ratio if ratio > 0 and passes_as_random(places, size) else 0
 
 
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    letters, seen = np.zeros(256, np.int64), {}
+def _gather(batches: Iterator[pa.RecordBatch], language: Language) -> Iterator[pa.RecordBatch]:
+    seen: dict[int, int] = {}
     for batch in batches:
         data, offsets = text_bytes(batch.column(0))
-        letters += np.bincount(data, minlength=256)
         for start, end in zip(*_tokens(data, offsets, SHORTEST_TOKEN)):
-            if found := _measure(data, start, end):
-                seen[found[:3]] = seen.get(found[:3], 0) + 1
-    rows = [("letter", i, 0, int(n)) for i, n in enumerate(letters) if n] + [(*k, n) for k, n in seen.items()]
-    yield pa.RecordBatch.from_pylist(
-        [dict(zip(("kind", "band", "step", "n"), row)) for row in rows],
-        pa.schema([("kind", pa.string()), ("band", pa.int64()), ("step", pa.int64()), ("n", pa.int64())]))
+            step = min(_evidence(data[start:end], language), 700)
+            seen[step] = seen.get(step, 0) + 1
+    yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int64()), pa.array(list(seen.values()), pa.int64())],
+                                     ["step", "n"])
 
 
-def randomness_limits(docs: DataFrame, text_column: str = "text",
-                      false_discoveries: float = 0.01) -> dict[tuple[str, int], int]:
-    """Per encoding and length band, the highest coincidence step that counts as random.
+def randomness_limits(docs: DataFrame, text_column: str = "text", false_discoveries: float = 0.01) -> Language:
+    """The language of the corpus, with the least evidence at which a token counts as random.
 
-    The gathered table has at most a few hundred thousand rows whatever the corpus: encodings
-    times length bands times steps.  A corpus without long tokens gives no limits.
+    The gathered tables have a few hundred rows whatever the corpus.  In a corpus without long
+    tokens nothing counts as random.
     """
-    table = (map_batches(docs.select(text_column), _gather, "kind string, band long, step long, n long")
-             .groupBy("kind", "band", "step").agg(F.sum("n").alias("n")).toPandas())
-    letters = np.zeros(256)
-    own = table[table.kind == "letter"]
-    letters[own.band] = own.n
-    tokens = table[table.kind != "letter"]
-    if not len(tokens):
-        return {}
-    chance = []
-    for kind, band, step in zip(tokens.kind, tokens.band, tokens.step):
-        share = letters[list(ALPHABETS[kind])]
-        share = share / max(share.sum(), 1)
-        n, two, three = _band_length(band), (share ** 2).sum(), (share ** 3).sum()
-        pairs = n * (n - 1) / 2
-        spread = math.sqrt(max((two * (1 - two) + 2 * (n - 2) * (three - two ** 2)) / pairs, 1e-12))
-        chance.append(0.5 * math.erfc((two - (step + 1) / STEPS) / spread / math.sqrt(2)))
-    tokens = tokens.assign(chance=chance).sort_values("chance")
-    allowed = false_discoveries * tokens.n.cumsum() / tokens.n.sum()
-    passing = tokens.chance <= allowed
-    cut = tokens.chance[passing].max() if passing.any() else -1.0
-    found = tokens[tokens.chance <= cut]
-    return {(k, int(b)): int(s) for (k, b), s in found.groupby(["kind", "band"]).step.max().items()}
+    def summed(function) -> list:
+        return (map_batches(docs.select(text_column), function, "step long, n long")
+                .groupBy("step").agg(F.sum("n").alias("n")).orderBy(F.desc("step")).collect())
+
+    counts = np.zeros(258)
+    for step, n in summed(_count_letters):
+        counts[step] = n
+    language = _language(counts)
+    steps = summed(lambda batches: _gather(batches, language))
+    total, found, least = sum(n for _, n in steps), 0, math.inf
+    for step, n in steps:
+        found += n
+        if step and math.exp(-step) <= false_discoveries * found / total:
+            least = step
+    return language._replace(least=least)
 
 
 def passes_as_random(places: np.ndarray, letters: int, level: float = 0.001) -> bool:
-    """Whether neither the runs nor the serial correlation of a string speaks against chance."""
+    """Whether neither the use of the alphabet nor the runs nor the serial correlation of a string
+    speaks against chance."""
     n = len(places)
     high = places >= letters / 2
     ups = int(high.sum())
@@ -171,8 +199,11 @@ def passes_as_random(places: np.ndarray, letters: int, level: float = 0.001) ->
     spread = math.sqrt(max((expected - 1) * (expected - 2) / (n - 1), 1e-9))
     centred = places - places.mean()
     serial = float((centred[1:] * centred[:-1]).sum() / max((centred ** 2).sum(), 1e-9))
+    uneven = letters * float((np.bincount(places) ** 2).sum()) / n - n  # chi-squared
+    part = 2 / (9 * (letters - 1))  # its cube root is nearly normal
     chances = [math.erfc(abs(runs - expected) / spread / math.sqrt(2)),
-               math.erfc(abs(serial + 1 / n) * math.sqrt(n) / math.sqrt(2))]
+               math.erfc(abs(serial + 1 / n) * math.sqrt(n) / math.sqrt(2)),
+               0.5 * math.erfc(((max(uneven, 0) / (letters - 1)) ** (1 / 3) - 1 + part) / math.sqrt(2 * part))]
     return min(chances) * len(chances) >= level
 
 
@@ -187,7 +218,7 @@ def _named(data: np.ndarray, offsets: np.ndarray) -> list[int]:
     return sorted(set((np.searchsorted(offsets, found, "right") - 1).tolist())) if found else []
 
 
-def _spans(texts: pa.Array, limits: dict[tuple[str, int], int]) -> list[list[dict]]:
+def _spans(texts: pa.Array, language: Language) -> list[list[dict]]:
     data, offsets = text_bytes(texts)
     found: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
     for doc in _named(data, offsets):
@@ -202,15 +233,13 @@ def _spans(texts: pa.Array, limits: dict[tuple[str, int], int]) -> list[list[dic
         own = [(at + m.start(), 1, at + m.end()) for m in ACCESS.finditer(token) if len(m[0]) >= 18]
         own += [(at + m.start(), 2, at + m.end()) for m in HEX.finditer(token) if len(m[0]) >= 16]
         known = own or any(a < at + end - start and at < b for a, _, b in found[doc])
-        if not known and (seen := _measure(data, start, end)):
-            name, band, step, places = seen
-            if step <= limits.get((name, band), -1) and passes_as_random(places, len(ALPHABETS[name])):
-                own = [(at, 3, at + end - start)]
+        if not known and _evidence(data[start:end], language) >= language.least:
+            own = [(at, 3, at + end - start)]
         found[doc] += own
     return [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(spans)] for spans in found]
 
 
-def find_secrets(docs: DataFrame, limits: dict[tuple[str, int], int], id_column: str = "doc_id",
+def find_secrets(docs: DataFrame, language: Language, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """``id`` and ``secrets`` for every row: an array of kind, start and end (exclusive).
 
@@ -220,7 +249,7 @@ def find_secrets(docs: DataFrame, limits: dict[tuple[str, int], int], id_column:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(_spans(batch.column(1), limits), kinds)], ["id", "secrets"])
+                [batch.column(0), pa.array(_spans(batch.column(1), language), kinds)], ["id", "secrets"])
 
     kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
