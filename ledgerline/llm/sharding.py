@@ -2,9 +2,10 @@
 
 Documents that share a link group should share a shard.  Every document starts in a hashed
 shard; in each round the groups find the shard most of their members are in, and members move
-there as far as the shard's quota has room.  A last pass lines the documents up by shard and
-group and cuts the line evenly: row counts then differ by one at most, at most one group is cut
-at each border, and a group larger than a shard fills as many shards as it needs.
+there as far as the shard's quota has room.  Groups that never found room gather in the end all the
+same.  A last pass lines the documents up by shard and group and cuts the line evenly: row counts
+then differ by one at most, at most one group is cut at each border, and a group larger than a shard
+fills as many shards as it needs.
 """
 
 from __future__ import annotations
@@ -17,17 +18,31 @@ from ..tables import read_table
 from .staging import staged
 
 
+def _votes(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members per group and shard, and the shard that each group lying in several wishes for."""
+    votes = members.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("votes"))
+    wishes = votes.groupBy("link").agg(
+        F.max_by("shard", F.struct("votes", F.xxhash64("link", "shard"))).alias("wish"),
+        F.count(F.lit(1)).alias("places")).where("places > 1").select("link", "wish")
+    return votes, wishes
+
+
+def _moved(members: DataFrame, granted: DataFrame) -> DataFrame:
+    return staged(members.join(granted, "link", "left")
+                  .select("row", "link", F.coalesce("wish", "shard").alias("shard")), "shard-labels")
+
+
 def propagate_labels(members: DataFrame, shards: int, quota: float, rounds: int) -> DataFrame:
     """Move linked documents (``row``, ``link``, ``shard``) towards their groups' shards.
 
     ``quota`` is how many linked documents a shard may hold.  Of the groups that want a shard
-    with too little room, a hashed share as large as the room moves; the others wait.
+    with too little room, a hashed share as large as the room moves; the others wait.  After the
+    last round all groups that are still split gather without regard to the quota, so every group
+    ends with one label.
     """
     for n in range(rounds):
         here = members.groupBy("shard").agg(F.count(F.lit(1)).alias("held"))
-        votes = members.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("votes"))
-        wishes = votes.groupBy("link").agg(
-            F.max_by("shard", F.struct("votes", F.xxhash64("link", "shard"))).alias("wish"))
+        votes, wishes = _votes(members)
         moves = (votes.join(wishes, "link").where("shard <> wish")
                  .groupBy("wish").agg(F.sum("votes").alias("coming")))
         # At most one row per shard.
@@ -37,10 +52,8 @@ def propagate_labels(members: DataFrame, shards: int, quota: float, rounds: int)
         granted = (wishes.join(F.broadcast(room), "wish")
                    .where(F.pmod(F.xxhash64(F.lit(n), "link"), F.lit(1_000_000)) < F.col("room") * 1_000_000)
                    .select("link", "wish"))
-        members = staged(members.join(granted, "link", "left")
-                         .select("row", "link", F.coalesce("wish", "shard").alias("shard")),
-                         "shard-labels")
-    return members
+        members = _moved(members, granted)
+    return _moved(members, _votes(members)[1])
 
 
 def assign_shards(docs: DataFrame, link_column: str, shards: int = 16, rounds: int = 3,

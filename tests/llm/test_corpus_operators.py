@@ -167,6 +167,18 @@ def test_shards_are_even_and_keep_groups(spark, sf001):
     assert sum(len(s) > 1 for s in groups.values()) <= 15
 
 
+def test_shards_keep_groups_beside_a_very_common_text(spark):
+    links = ["common"] * 2000 + [f"group {i // 20}" for i in range(3600)] + [f"single {i}" for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(links)), "doc_id long, link string")
+    groups, counts = defaultdict(set), Counter()
+    for r in sharding.assign_shards(docs, "link").collect():
+        groups[r["link"]].add(r["shard"])
+        counts[r["shard"]] += 1
+    assert len(counts) == 16 and set(counts.values()) == {375}
+    assert len(groups["common"]) <= 7
+    assert sum(len(s) - 1 for s in groups.values()) <= 15
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     columns = docs.columns
