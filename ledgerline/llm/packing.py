@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +27,21 @@ from .workers import map_batches, type_name
 
 #: Split pattern of the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Text that the vocabulary has as one id of its own.
+SPECIAL = {"<|endoftext|>": 50256}
 END_OF_TEXT = 1
 WAITING = 512  # examples a task holds back to choose from
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str):
-    """The byte-level tokenizer whose ranks are in the file ``path``."""
+    """Gives a text's ids, by the byte-level tokenizer whose ranks are in the file ``path``."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+    return partial(encoding.encode, allowed_special="all")
 
 
 class Packer:
@@ -130,7 +133,7 @@ def pack_examples(docs: DataFrame, ranks_path: str, tokens: int = 2048, segments
     limits = (tokens, segments, loss_tokens or tokens)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = encoder(ranks_path).encode_ordinary, Packer(*limits)
+        encode, packer = encoder(ranks_path), Packer(*limits)
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
             for at in range(0, len(batch), WAITING):
