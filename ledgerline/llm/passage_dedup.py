@@ -1,4 +1,4 @@
-"""Removing long passages that repeat anywhere in a corpus, with suffix arrays.
+"""Removing long passages that repeat anywhere in a corpus.
 
 A passage repeats when a string of ``length`` bytes starts at two places.  No machine can sort all
 suffixes of a large corpus, so equal strings are first brought together:
@@ -7,9 +7,8 @@ suffixes of a large corpus, so equal strings are first brought together:
    segments that share half of their surroundings.
 2. Segments with equal content repeat as a whole.  This settles the inside of copied passages.
 3. Only segments that share surroundings but differ, at the edges of copied passages, are moved
-   with their bytes.  For each bucket of them a suffix array is built.  Among suffixes that agree
-   in ``length`` bytes, neighbours in suffix order are in text order, so the previous and the
-   next smaller position of the longest-previous-factor array are simply the neighbours.
+   with their bytes.  The strings of ``length`` bytes in each bucket are sorted by prefix doubling.
+   Equal strings stay in text order, so a string occurs earlier or later if a neighbour equals it.
 """
 
 from __future__ import annotations
