@@ -1,7 +1,7 @@
 """Vectorised 64-bit hashes of words and of word shingles over Arrow text columns.
 
 Words are runs of characters other than space, tab, line feed, vertical tab, form feed and
-carriage return; A-Z count as a-z.  Everything works on the UTF-8 bytes of a whole batch, so
+carriage return; A-Z count as a-z unless told otherwise.  Everything works on the UTF-8 bytes of a whole batch, so
 no Python string is made per word.
 """
 
@@ -12,6 +12,7 @@ import pyarrow as pa
 
 _SEED = np.random.default_rng(20240229)
 _BYTE_VALUE = _SEED.integers(1, 2**63, 256, dtype=np.uint64)
+_EXACT_VALUE = _BYTE_VALUE.copy()
 _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _IS_WORD = np.ones(256, dtype=bool)
@@ -34,7 +35,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A hash for every word in order, and per text the offsets of its words among them."""
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 1, dtype=bool)
@@ -50,7 +51,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(np.append(starts, len(data)))
     powers = np.cumprod(np.full(lengths.max(), _BASE, np.uint64))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    values = _BYTE_VALUE[data[starts[0]:]] * powers[place]
+    values = (_BYTE_VALUE if fold_case else _EXACT_VALUE)[data[starts[0]:]] * powers[place]
     values[~inside[starts[0]:-1]] = 0
     return mixed(np.add.reduceat(values, starts - starts[0])), word_offsets
 
