@@ -45,8 +45,10 @@ CONTROL_SCHEMA = (
 def is_json_object(body: str | Column) -> Column:
     """True when the text (surrounding white space allowed) is one JSON object."""
     b = F.col(body) if isinstance(body, str) else body
-    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1  # nothing before or after it
-    return F.coalesce(F.json_object_keys(b).isNotNull() & alone, F.lit(False))
+    # Nothing stands before or after it if it fits into an array and into an object: no text closes both.
+    in_array = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), b, F.lit("}")))) == 1
+    return F.coalesce(F.json_object_keys(b).isNotNull() & in_array & in_object, F.lit(False))
 
 
 def gate_request_lines(lines: DataFrame) -> DataFrame:

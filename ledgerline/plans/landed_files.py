@@ -120,7 +120,7 @@ def quotes_to_partitioned_csv(spark: SparkSession, folder: str, out_dir: str, pi
     write_csv_partitioned(parsed, out_dir, ["year", "month"], sep="|")
     back = (spark.read.schema("qdate string, id string, mode string, requoted string, "
                               "quote_date date, year int, month int")
-            .option("header", True).option("sep", "|").csv(out_dir))
+            .option("header", True).option("sep", "|").option("escape", '"').csv(out_dir))
     return back.select(*QUOTE_COLUMNS, "quote_date", "year", "month")
 
 

@@ -28,8 +28,9 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     df.write.mode(mode).json(path)
 
 
-# Spaces around a value are part of it; the CSV writer drops them unless told otherwise.
-KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Spaces around a value are part of it, and quotes within it are doubled; the CSV writer does
+# neither unless told so.
+CSV_VALUES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 
 
 def write_text(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
@@ -45,7 +46,7 @@ def write_csv_partitioned(df: DataFrame, path: str, partition_cols: list[str], s
     execution splits a partition holding a large share of the rows.
     """
     (df.hint("rebalance", *partition_cols).write.mode(mode).partitionBy(*partition_cols)
-     .option("header", header).option("sep", sep).options(**KEEP_SPACES).csv(path))
+     .option("header", header).option("sep", sep).options(**CSV_VALUES).csv(path))
 
 
 def write_named_csv(df: DataFrame, directory: str, file_name: str, header: bool = True,
@@ -58,7 +59,7 @@ def write_named_csv(df: DataFrame, directory: str, file_name: str, header: bool
     spark = df.sparkSession
     staging = f"{directory.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     (df.repartition(1).write.mode("errorifexists").option("maxRecordsPerFile", 0)
-     .option("header", header).option("sep", sep).options(**KEEP_SPACES).csv(staging))
+     .option("header", header).option("sep", sep).options(**CSV_VALUES).csv(staging))
     fs, staging_path = _hadoop_path(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if len(parts) > 1:
@@ -76,7 +77,8 @@ def write_named_csv(df: DataFrame, directory: str, file_name: str, header: bool
 
 def read_named_csv(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
     """Read back a report written by :func:`write_named_csv` with its column types."""
-    return spark.read.schema(schema).option("header", True).option("sep", sep).csv(path)
+    return (spark.read.schema(schema).option("header", True).option("sep", sep).option("escape", '"')
+            .csv(path))
 
 
 def write_file_per_key(df: DataFrame, name_col: str, body_col: str, directory: str,
