@@ -91,11 +91,8 @@ def table_insert_partition(df: DataFrame, table: str, spec: dict[str, str]) -> N
     """Append rows into one static partition (``INSERT INTO t PARTITION (k = v)``)."""
     spark = df.sparkSession
     target = [f for f in spark.table(table).schema.fields if f.name not in spec]
-    view = f"_ll_insert_{abs(hash((table, tuple(spec.items())))) % 10**9}"
-    df.select(*[F.col(f.name).cast(f.dataType) for f in target]).createOrReplaceTempView(view)
-    parts = ", ".join(f"{_ident(k)} = '{v}'" for k, v in spec.items())
-    spark.sql(f"INSERT INTO {_ident(table)} PARTITION ({parts}) SELECT * FROM {view}")
-    spark.catalog.dropTempView(view)
+    rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target])
+    spark.sql(f"INSERT INTO {_ident(table)} PARTITION ({partition_spec(spec)}) SELECT * FROM {{rows}}", rows=rows)
     spark.catalog.refreshTable(table)
 
 

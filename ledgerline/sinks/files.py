@@ -82,7 +82,7 @@ def read_named_csv(spark: SparkSession, path: str, schema: str, sep: str = ",")
 
 
 def write_file_per_key(df: DataFrame, name_col: str, body_col: str, directory: str,
-                       order_col: str | None = None) -> list[str]:
+                       order_col: str | None = None, compression: str = "none") -> list[str]:
     """Write each key's rows as one file named by the key, lines in ``order_col`` order.
 
     Rows are shuffled by key so each key is written by one task (a file is one
@@ -96,7 +96,8 @@ def write_file_per_key(df: DataFrame, name_col: str, body_col: str, directory: s
     rows = rows.where(F.col("_ll_name").isNotNull()).repartition("_ll_name")
     sort_cols = ["_ll_name", "_ll_order"] if order_col else ["_ll_name"]
     (rows.sortWithinPartitions(*sort_cols).select("_ll_name", "_ll_body")
-     .write.mode("errorifexists").option("maxRecordsPerFile", 0).partitionBy("_ll_name").text(staging))
+     .write.mode("errorifexists").option("maxRecordsPerFile", 0).option("compression", compression)
+     .partitionBy("_ll_name").text(staging))
     fs, staging_path = _hadoop_path(spark, staging)
     jvm = spark._jvm
     names = []

@@ -56,11 +56,8 @@ def scan_whole_files(spark: SparkSession, directory: str, as_lines: bool = False
             .select("file_name", (F.col("_ll_pos") + 1).cast("int").alias("line_no"), "line"))
 
 
-def scan_lines_with_filename(spark: SparkSession, path: str, column: str = "value",
-                             compression: str | None = None) -> DataFrame:
+def scan_lines_with_filename(spark: SparkSession, path: str, column: str = "value") -> DataFrame:
     """One-column lists (for example gzip member files), each row tagged with its file's
-    base name.  A gzip file is not splittable and is read by one task."""
-    reader = spark.read.option("lineSep", "\n")
-    if compression:
-        reader = reader.option("compression", compression)
-    return reader.text(path).select(F.col("value").alias(column), _file_name().alias("file_name"))
+    base name.  A file named ``*.gz`` is unpacked; it cannot be split and is read by one task."""
+    return (spark.read.option("lineSep", "\n").text(path)
+            .select(F.col("value").alias(column), _file_name().alias("file_name")))
