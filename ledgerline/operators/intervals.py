@@ -1,15 +1,19 @@
-"""Closed intervals per key: merged busy periods, period labels and open-interval counts.
+"""Closed intervals per key: merged busy periods, period labels, open-interval counts, and
+which intervals hold which others.
 
-All three are built on distributed running aggregates (:mod:`.sequences`) instead of a
+All but the join are built on distributed running aggregates (:mod:`.sequences`) instead of a
 per-key window or a range self-join, so a key with a third of the intervals is spread
 over many tasks and no pair of intervals is ever materialised.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_rdd_checkpoint_dir
 from .ranking import global_index
 from .sequences import _MID, _PART, prefix_aggregate, range_tagged
 
@@ -73,3 +77,62 @@ def interval_concurrency(df: DataFrame, key: str, start: str, end: str,
     running = prefix_aggregate(net, [key], [F.col(point).asc()], F.col("_ll_net"), out,
                                how="sum", inclusive=True)
     return running.select(key, point, F.col(out).cast("bigint").alias(out))
+
+
+def _number(df: DataFrame, column: str) -> F.Column:
+    """A bound as a whole number, in the order of the bounds."""
+    kind = df.schema[column].dataType.typeName()
+    if kind == "date":
+        return F.unix_date(column)
+    return F.unix_micros(F.col(column).cast("timestamp")) if kind.startswith("timestamp") else F.col(column).cast("bigint")
+
+
+def join_containing(inner: DataFrame, outer: DataFrame, inner_bounds: tuple[str, str], outer_bounds: tuple[str, str],
+                    keys: Sequence[str] = ()) -> DataFrame:
+    """Each row of ``inner`` with every row of ``outer`` whose interval holds it, bounds included.
+
+    Both tables may be large and overlap themselves.  Each outer interval goes into time bins of
+    the least width, a power of two, that is above its length; that is two bins at most, however long it
+    is.  An inner row looks into the bin that its start falls in, once for each width in use, and
+    the pairs that meet are tested exactly.  Bounds are dates, timestamps or whole numbers, and ``keys`` must be
+    equal too.  Rows with a null bound or key, or that end before they start, match nothing.
+    """
+    (i_start, i_end), (o_start, o_end) = inner_bounds, outer_bounds
+    outer = (outer.withColumns({"_ll_from": _number(outer, o_start).cast("bigint"), "_ll_to": _number(outer, o_end).cast("bigint")})
+             .where("_ll_from <= _ll_to").withColumn("_ll_width", F.length(F.bin(F.col("_ll_to") - F.col("_ll_from")))))
+    widths = sorted(r[0] for r in outer.select("_ll_width").distinct().collect())  # 64 at most
+    bins = F.expr("sequence(shiftright(_ll_from, _ll_width), shiftright(_ll_to, _ll_width))")
+    binned = outer.withColumn("_ll_bin", F.explode(bins))
+    inner = (inner.withColumns({"_ll_start": _number(inner, i_start).cast("bigint"), "_ll_end": _number(inner, i_end).cast("bigint")})
+             .where("_ll_start <= _ll_end")
+             .withColumn("_ll_width", F.explode(F.array(*map(F.lit, widths)).cast("array<int>")))
+             .withColumn("_ll_bin", F.expr("shiftright(_ll_start, _ll_width)")))
+    joined = inner.join(binned, [*keys, "_ll_width", "_ll_bin"]).where("_ll_from <= _ll_start and _ll_end <= _ll_to")
+    return joined.drop("_ll_from", "_ll_to", "_ll_start", "_ll_end", "_ll_width", "_ll_bin")
+
+
+def count_contained(df: DataFrame, key: str, start: str, end: str, out: str = "contained") -> DataFrame:
+    """Per distinct interval, how many intervals of its key begin after and end before it; repeats count.
+
+    No two intervals are compared.  The starts of a key are numbered.  All numbers above a given one make up
+    few blocks whose sizes are powers of two; in each block a running count along the ends tells how many end
+    earlier.  An interval is in at most one block per size, so the work grows with n log n.
+    """
+    rows = valid_intervals(df, key, start, end).groupBy(key, start, end).agg(F.count(F.lit(1)).alias("_ll_n"))
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    rows = rows.checkpoint()
+    starts = global_index(rows.select(key, start).distinct(), [F.col(key), F.col(start)], name="_ll_p").checkpoint()
+    ends = starts.groupBy(key).agg(F.min("_ll_p").alias("_ll_low"), F.max("_ll_p").alias("_ll_high"))
+    placed = rows.join(starts, [key, start]).join(ends, key)
+    block = "shiftright(_ll_p, size)"
+    held = placed.withColumn("_ll_size", F.explode(F.expr(
+        f"filter(sequence(0, 60), size -> {block} % 2 = 1 and shiftleft({block}, size) > _ll_low)")))
+    asked = placed.withColumn("_ll_size", F.explode(F.expr(
+        f"filter(sequence(0, 60), size -> {block} % 2 = 0 and shiftleft({block} + 1, size) <= _ll_high)")))
+    own = F.expr("shiftright(_ll_p, _ll_size)")
+    events = (held.select(key, start, end, "_ll_size", own.alias("_ll_block"), F.col("_ll_n").alias("_ll_add"), F.lit(1).alias("_ll_kind"))
+              .unionByName(asked.select(key, start, end, "_ll_size", (own + 1).alias("_ll_block"), F.lit(0).cast("bigint").alias("_ll_add"),
+                                        F.lit(0).alias("_ll_kind"))))
+    counted = prefix_aggregate(events, [key, "_ll_size", "_ll_block"], [end, "_ll_kind"], F.col("_ll_add"), out)
+    found = counted.where("_ll_kind = 0").groupBy(key, start, end).agg(F.sum(out).cast("bigint").alias(out))
+    return rows.drop("_ll_n").join(found, [key, start, end], "left").na.fill(0, [out])
