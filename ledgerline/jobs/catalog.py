@@ -111,6 +111,15 @@ def table_replace_partition(df: DataFrame, table: str, spec: dict[str, str]) ->
     spark.catalog.refreshTable(table)
 
 
+def scan_partitions(spark: SparkSession, table: str, wanted: DataFrame) -> DataFrame:
+    """The rows of those partitions whose values are in ``wanted``, a table of some partition columns.
+
+    Spark finds out the values while the query runs and reads no file of any other partition.  For
+    values known beforehand a plain filter on the partition column does the same.
+    """
+    return spark.table(table).join(wanted, wanted.columns, "left_semi")
+
+
 def partition_spec(values: dict[str, str | None]) -> str:
     """Partition values as they stand in a ``PARTITION (...)`` clause."""
     def literal(value: str | None) -> str:

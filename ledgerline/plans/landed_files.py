@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import epoch_seconds_of_date, iso_date, parse_short_us_date
 from ..functions.text import clean_currency
+from ..jobs.catalog import table_append
 from ..operators.aggregates import global_rate
 from ..session import use_utc
 from ..sinks.files import write_csv_partitioned
 from ..sinks.messages import comma_joined, publish_messages
-from ..sources.csv import (scan_csv, scan_csv_strict, scan_csv_typed, scan_delimited_text,
+from ..sources.csv import (read_lines, scan_csv, scan_csv_strict, scan_csv_typed, scan_delimited_text,
                            scan_wrapped_csv, sql_over_path)
 from ..sources.files import file_line_counts, scan_whole_files
+from ..sources.json import scan_json_typed
 
 log = logging.getLogger(__name__)
 
@@ -195,6 +197,51 @@ def landing_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     return scan_whole_files(spark, folder, as_lines=True)
 
 
+NO_CUSTOMER_DAY = "0000-00-00"
+
+
+def load_daily_sales(spark: SparkSession, folder: str, table: str, txn_dt: str) -> DataFrame:
+    """Append the landed sales to one day of the transaction table and read that day back.
+
+    Sales without a customer are set aside under the day ``0000-00-00``.  Only the asked day's
+    files are read.
+    """
+    sales = typed_sales_csv(spark, folder)
+    day = F.when(F.col("cust_id2").isNull(), NO_CUSTOMER_DAY).otherwise(txn_dt)
+    rows = sales.select(*[F.col(c).alias(n) for c, n in zip(TYPED_SALES, ("txn_id", "cust_id", "prod_id", "qty", "amount"))],
+                        day.alias("txn_dt"))
+    table_append(rows, table, ["txn_dt"])
+    return spark.table(table).where(F.col("txn_dt") == txn_dt)
+
+
+DEVICE_FIELDS = "device_id bigint, cca3 string, temp bigint, timestamp bigint"
+
+
+def device_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings, devices, mean temperature and period per country of a folder of JSON device readings."""
+    use_utc(spark)
+    readings = scan_json_typed(spark, folder, DEVICE_FIELDS)
+    return readings.groupBy("cca3").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_distinct("device_id").alias("devices"), F.avg("temp").alias("mean_temp"),
+        F.timestamp_seconds(F.min("timestamp")).alias("first_reading"), F.timestamp_seconds(F.max("timestamp")).alias("last_reading"))
+
+
+def survey_outcome_by_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Respondents, their ages and how many of them say yes, per occupation.
+
+    Quotes stand around whole lines and around texts, sometimes stray, and never belong to a value.
+    Lines with more or fewer fields than the survey has questions do not count.
+    """
+    lines = read_lines(spark, _family(folder, "bank_*")).where(~F.col("line").startswith(BANK_HEADER_PREFIX))
+    fields = F.split(F.translate(F.rtrim("line", F.lit("\r")), '"', ""), ";", -1)
+    survey = (lines.select(fields.alias("f")).where(F.size("f") == len(BANK_SURVEY))
+              .select(F.col("f")[0].try_cast("int").alias("age"), F.col("f")[1].alias("job"), F.element_at("f", -1).alias("y")))
+    yes = F.count(F.when(F.col("y") == "yes", 1))
+    return survey.groupBy("job").agg(
+        F.count(F.lit(1)).alias("respondents"), yes.alias("yes"), (yes / F.count(F.lit(1))).alias("rate"),
+        F.min("age").alias("min_age"), F.avg("age").alias("mean_age"), F.max("age").alias("max_age"))
+
+
 def publish_sales_messages(spark: SparkSession, folder: str, log_path: str,
                            topic: str = "short_sales") -> DataFrame:
     """Publish parsed short-sale rows as keyed, comma-joined messages; read them back."""

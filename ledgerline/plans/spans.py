@@ -16,6 +16,7 @@ from ..functions.dates import utc_date_of_micros
 from ..operators.aggregates import flag_rate_by_key, tumbling_rate
 from ..operators.intervals import interval_concurrency, interval_group_ids, interval_merge
 from ..operators.ranking import top_n_per_group
+from ..operators.sequences import prefix_aggregate
 from ..session import scratch_path, use_utc
 from ..sources.avro import read_avro, write_avro
 from ..tables import read_table
@@ -24,6 +25,27 @@ MICROS_PER_DAY = 86_400_000_000
 DEFAULT_AS_OF = "2026-12-31"
 
 
+def endpoint_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median, 95th and 99th percentile and longest duration of each endpoint's calls, as durations that occurred.
+
+    Calls are counted per duration first, and the counts run up along the durations over many tasks, so an
+    endpoint with a third of all calls is no special case.
+    """
+    calls = (read_table(spark, base_dir, "spans").where("duration >= 0 and endpoint_id is not null")
+             .groupBy("endpoint_id", "duration").agg(F.count(F.lit(1)).alias("n")))
+    running = prefix_aggregate(calls, ["endpoint_id"], ["duration"], F.col("n"), "so_far").checkpoint()
+    total = running.groupBy("endpoint_id").agg(F.sum("n").alias("calls"))
+    reached = {f"p{p}": F.min(F.when(F.col("so_far") * 100 >= F.col("calls") * p, F.col("duration"))) for p in (50, 95, 99)}
+    return (running.join(total, "endpoint_id").groupBy("endpoint_id", "calls")
+            .agg(*[least.alias(name) for name, least in reached.items()], F.max("duration").alias("longest")))
+
+
+ENDPOINT_LATENCY_SQL = """
+SELECT endpoint_id, COUNT(*) AS calls, quantile_disc(duration, 0.5) AS p50, quantile_disc(duration, 0.95) AS p95,
+       quantile_disc(duration, 0.99) AS p99, MAX(duration) AS longest FROM spans WHERE duration >= 0 GROUP BY 1
+"""
+
+
 def daily_span_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spans per UTC day and endpoint, repeated rows included."""
     spans = read_table(spark, base_dir, "spans")

@@ -7,11 +7,15 @@ metadata step whose cost grows with the number of output files, not with their s
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+RENAMES = 32  # files renamed at the same time
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -86,8 +90,9 @@ def write_file_per_key(df: DataFrame, name_col: str, body_col: str, directory: s
     """Write each key's rows as one file named by the key, lines in ``order_col`` order.
 
     Rows are shuffled by key so each key is written by one task (a file is one
-    sequential object), then the per-key part files are renamed.  Bodies never pass
-    through the driver; the returned list holds only the file names.
+    sequential object), then the per-key part files are renamed, many at a time.  Bodies never
+    pass through the driver; the returned list holds only the file names.  A failed write leaves no
+    file under its final name.
     """
     spark = df.sparkSession
     staging = f"{directory.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
@@ -99,23 +104,23 @@ def write_file_per_key(df: DataFrame, name_col: str, body_col: str, directory: s
      .write.mode("errorifexists").option("maxRecordsPerFile", 0).option("compression", compression)
      .partitionBy("_ll_name").text(staging))
     fs, staging_path = _hadoop_path(spark, staging)
-    jvm = spark._jvm
-    names = []
-    for status in fs.listStatus(staging_path):
-        folder = status.getPath()
-        if not status.isDirectory() or not folder.getName().startswith("_ll_name="):
-            continue
+
+    def publish(folder) -> str:
         name = _unescape(spark, folder.getName()[len("_ll_name="):])
         parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file for key {name!r}, found {len(parts)}")
-        target = jvm.org.apache.hadoop.fs.Path(f"{directory.rstrip('/')}/{name}")
+        target = _hadoop_path(spark, f"{directory.rstrip('/')}/{name}")[1]
         if fs.exists(target):
             raise FileExistsError(target.toString())
         fs.rename(parts[0], target)
-        names.append(name)
+        return name
+
+    folders = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("_ll_name=")]
+    with ThreadPoolExecutor(RENAMES) as pool:
+        names = sorted(pool.map(publish, folders))
     fs.delete(staging_path, True)
-    return sorted(names)
+    return names
 
 
 def write_lines_file(spark: SparkSession, path: str, lines: list[str]) -> None:

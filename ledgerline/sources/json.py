@@ -52,9 +52,12 @@ def scan_json(spark: SparkSession, path: str | Sequence[str], sampling_ratio: fl
 
 
 def scan_json_typed(spark: SparkSession, path: str | Sequence[str], schema: str) -> DataFrame:
-    """JSON lines with a declared schema (no inference scan)."""
-    paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.schema(schema).json(paths)
+    """JSON lines with a declared schema (no inference scan).
+
+    A field that is missing or does not fit its type is null and its line stays; a line that is not
+    one JSON object is left out.
+    """
+    return json_corrupt_gate(spark, path, schema)[0]
 
 
 def json_corrupt_gate(spark: SparkSession, path: str | Sequence[str], schema: str

@@ -80,3 +80,8 @@ def test_error_rates(spark, request, base):
     d = request.getfixturevalue(base)
     assert_same(spans.error_rate_by_endpoint(spark, d), spans.ERROR_RATE_BY_ENDPOINT_SQL, d)
     assert_same(spans.hourly_error_rate_by_endpoint(spark, d), spans.HOURLY_ERROR_RATE_BY_ENDPOINT_SQL, d)
+
+
+def test_endpoint_latency(spark, sf001, odd_dir):
+    for folder in (odd_dir, sf001):
+        assert_same(spans.endpoint_latency(spark, folder), spans.ENDPOINT_LATENCY_SQL, folder)
