@@ -8,7 +8,8 @@ all others of its group:
 2. A set can only have a similar one if three quarters of its shingles occur in other sets.  The
    shingles' hashes are counted in packed form; most documents of a corpus leave here.
 3. Sets that share a PartEnum signature are tied to one of them.  The connected components
-   are clusters outside of which no set has a similar one.
+   are clusters outside of which no set has a similar one.  A few signatures of each set go first and
+   tie most sets of a cluster; for all others the cluster then counts as one set.
 4. Passages that very many texts share would tie these clusters together.  They are split by the
    sets' rarest shingles, of which similar sets have one in common too.
 5. Within a cluster all sets are compared exactly, in blocks of bounded size.
@@ -29,13 +30,14 @@ from .components import connected_components
 from .membership import mark_likely
 from .partenum import NEAR, rarest, signatures
 from .staging import staged
-from .wordhash import shingle_sets
+from .wordhash import mixed, shingle_sets
 from .workers import map_batches, share_package, type_name
 
 WORDS = 5
 SLICE = 512  # documents handled at a time in a task
 BLOCK = 1000  # sets of a cluster compared at a time
 COUNTERS = 1 << 20  # for how common shingles are; several shingles may share one
+FIRST = 3  # signatures by which sets are tied before all others
 COMMON = 48  # sets from which a shingle is counted by matrix product
 
 
@@ -133,6 +135,20 @@ def _commonness(elements: DataFrame) -> np.ndarray:
     return np.log2(np.frombuffer(counts or bytes(8), np.int64) + 1).astype(np.uint8)
 
 
+def _first(hashes: np.ndarray) -> np.ndarray:
+    """A few of a set's hashes, chosen so that sets with mostly equal hashes tend to choose the same."""
+    salts = mixed(np.arange(1, FIRST + 1, dtype=np.uint64))
+    return np.unique(hashes[[int(mixed(hashes ^ salt).argmin()) for salt in salts]])
+
+
+def _united(names: list[int], hashes: list[np.ndarray]) -> list[tuple[int, np.ndarray]]:
+    """The hashes of sets that count as one, each once."""
+    held: dict[int, list[np.ndarray]] = {}
+    for name, own in zip(names, hashes):
+        held.setdefault(name, []).append(own)
+    return [(name, own[0] if len(own) == 1 else np.unique(np.concatenate(own))) for name, own in held.items()]
+
+
 def _tie(table: pa.Table) -> pa.Table:
     """Tie each set to the smallest one that it reaches over signatures of this part."""
     hashes, owner = _unpacked(table, np.uint64)
@@ -255,16 +271,27 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                       .dropDuplicates(["key"]), "set-elements")
     common = _commonness(elements)
 
-    def pack_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), SLICE):
-                own = batch.slice(at, SLICE)
-                sets = [(k, np.frombuffer(s, np.uint64)) for k, s in zip(*(c.to_pylist() for c in own.columns))]
-                yield _packed([(k, signatures(s)) for k, s in sets], parts)
-                yield _packed([(~k, rarest(s, common)) for k, s in sets], parts)  # negative: a graph of its own
-
-    tied = staged(connected_components(_by_hash(elements.select("key", "elements"), pack_signatures, _tie,
-                                                "a long, b long")), "tied-sets")
+    def tie(sets: DataFrame, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        """Edges between sets with equal signatures, and between those with equal rarest shingles."""
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, len(batch), SLICE):
+                    names, others, held = (c.to_pylist() for c in batch.slice(at, SLICE).columns)
+                    held = [np.frombuffer(s, np.uint64) for s in held]
+                    yield _packed(_united(names, [choose(signatures(s)) for s in held]), parts)
+                    yield _packed(_united(others, [choose(rarest(s, common)) for s in held]), parts)
+
+        return _by_hash(sets.select("name", "other", "elements"), pack, _tie, "a long, b long")
+
+    other = F.bitwise_not("key")  # negative: the second graph has nodes of its own
+    first = staged(connected_components(tie(elements.select(F.col("key").alias("name"), other.alias("other"), "elements"), _first)),
+                   "first-tied-sets")
+    names = first.where("node >= 0").select(F.col("node").alias("key"), F.col("root").alias("name"))
+    others = first.where("node < 0").select(F.bitwise_not("node").alias("key"), F.col("root").alias("other"))
+    contracted = elements.join(names, "key", "left").join(others, "key", "left").select(
+        F.coalesce("name", "key").alias("name"), F.coalesce("other", other).alias("other"), "elements")
+    tied = staged(connected_components(tie(contracted, lambda hashes: hashes).unionByName(
+        first.select(F.col("node").alias("a"), F.col("root").alias("b")))), "tied-sets")
     by_rarest = tied.select(F.bitwise_not("node").alias("node"), F.col("root").alias("other"))
     clusters = staged(tied.where("node >= 0").join(by_rarest, "node")
                       .select("node", F.xxhash64("root", "other").alias("root")), "set-clusters")
