@@ -35,7 +35,7 @@ from .workers import map_batches, share_package, type_name
 
 WORDS = 5
 SLICE = 512  # documents handled at a time in a task
-BLOCK = 1000  # sets of a cluster compared at a time
+BLOCK = 1500  # sets of a cluster compared at a time
 COUNTERS = 1 << 20  # for how common shingles are; several shingles may share one
 FIRST = 3  # signatures by which sets are tied before all others
 COMMON = 48  # sets from which a shingle is counted by matrix product
@@ -151,7 +151,7 @@ def _united(names: list[int], hashes: list[np.ndarray]) -> list[tuple[int, np.nd
 
 def _tie(table: pa.Table) -> pa.Table:
     """Tie each set to the smallest one that it reaches over signatures of this part."""
-    hashes, owner = _unpacked(table, np.uint64)
+    hashes, owner = _unpacked(table, np.uint32)
     keys, place = np.unique(owner, return_inverse=True)
     _, starts, ends = _runs(hashes)
     root = np.arange(len(keys))
@@ -278,8 +278,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 for at in range(0, len(batch), SLICE):
                     names, others, held = (c.to_pylist() for c in batch.slice(at, SLICE).columns)
                     held = [np.frombuffer(s, np.uint64) for s in held]
-                    yield _packed(_united(names, [choose(signatures(s)) for s in held]), parts)
-                    yield _packed(_united(others, [choose(rarest(s, common)) for s in held]), parts)
+                    yield _short(_packed(_united(names, [choose(signatures(s)) for s in held]), parts))
+                    yield _short(_packed(_united(others, [choose(rarest(s, common)) for s in held]), parts))
 
         return _by_hash(sets.select("name", "other", "elements"), pack, _tie, "a long, b long")
 
@@ -295,7 +295,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     by_rarest = tied.select(F.bitwise_not("node").alias("node"), F.col("root").alias("other"))
     clusters = staged(tied.where("node >= 0").join(by_rarest, "node")
                       .select("node", F.xxhash64("root", "other").alias("root")), "set-clusters")
-    blocks = clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    held = F.count(F.lit(1))
+    blocks = (clusters.groupBy("root").agg(held.alias("held"), F.ceil(held / BLOCK).cast("int").alias("blocks"))
+              .where("held > 1").drop("held"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     compared = staged(
         elements.join(clusters.join(blocks, "root"), elements["key"] == clusters["node"])
@@ -316,7 +318,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def _short(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Packed hashes cut to their upper 32 bits.  A chance match only lets a set stay longer."""
+    """Packed hashes cut to their upper 32 bits.  A chance match only lets a set stay longer, or ties two
+    sets that are then compared in vain."""
     cut = [(np.frombuffer(v, np.uint64) >> np.uint64(32)).astype(np.uint32).tobytes() for v in batch.column(3).to_pylist()]
     return pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(cut, pa.binary())], batch.schema.names)
 
