@@ -257,18 +257,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), SLICE):
-                own = batch.slice(at, SLICE)
-                found = shingle_sets(own.column(2), WORDS)
-                right = [_key(s) == k for s, k in zip(found, own.column(0).to_pylist())]  # an id may repeat
-                yield pa.RecordBatch.from_arrays(
-                    [own.column(0), own.column(1), pa.array([s.tobytes() for s in found], pa.binary())],
-                    ["key", "copies", "elements"]).filter(pa.array(right))
-
-    chosen = likely.select("key", "copies", F.col("id").alias("_id"))
+                found = shingle_sets(batch.column(0).slice(at, SLICE), WORDS)
+                yield pa.RecordBatch.from_arrays([pa.array([_key(s) for s in found], pa.int64()),
+                                                  pa.array([s.tobytes() for s in found], pa.binary())], ["key", "elements"])
+
+    # A set is found again by its key, so no text is shuffled.
     whole_texts = mark_likely(texts, likely, "id").where("_likely")
-    elements = staged(map_batches(chosen.join(whole_texts, whole_texts["id"].eqNullSafe(chosen["_id"]))
-                                  .select("key", "copies", "text"), read_sets, "key long, copies long, elements binary")
-                      .dropDuplicates(["key"]), "set-elements")
+    elements = staged(map_batches(whole_texts.select("text"), read_sets, "key long, elements binary").dropDuplicates(["key"])
+                      .join(likely.select("key", "copies"), "key"), "set-elements")
     common = _commonness(elements)
 
     def tie(sets: DataFrame, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:

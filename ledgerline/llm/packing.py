@@ -171,11 +171,16 @@ def _rows(sequences: list, number: int, kind: pa.DataType) -> pa.RecordBatch:
                                       ["id", "start", "ids", "n_ids", "sequence_id", "offset"])
 
 
-def packed_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """Every piece of every document in sequences of 2048 tokens, with a checksum of its ids."""
+def training_pieces(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """Every piece of every document in sequences of 2048 tokens, with its token ids."""
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_examples(docs, path).select(
-        F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("bigint").alias("length"),
+    return pack_examples(docs, path).withColumnRenamed("id", "doc_id")
+
+
+def packed_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """The pieces of :func:`training_pieces` with a checksum in place of their ids."""
+    return training_pieces(docs, ranks_path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("length"),
         F.crc32("ids").alias("ids_crc32"), F.col("n_ids").alias("doc_tokens"), "sequence_id", "offset")
 
 

@@ -1,11 +1,15 @@
 """Deduplication, mixing, sharding and the pipeline against plain Python versions."""
 
+import base64
+import os
 import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 import corpus_pipeline
-from ledgerline.llm import exact_dedup, mixing, near_dedup, passage_dedup, sharding
+from ledgerline.llm import exact_dedup, mixing, near_dedup, packing, passage_dedup, sharding
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.membership import mark_likely
 from oracle import assert_same
@@ -185,4 +189,16 @@ def test_pipeline_stages_keep_the_columns(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, sf0001)
         assert docs.columns == columns and docs.count() > 0
-    assert corpus_pipeline.pack_sequences(spark, docs, sf0001).count() > 0
+    pieces = defaultdict(list)
+    for r in corpus_pipeline.pack_sequences(spark, docs, sf0001).collect():
+        pieces[r["doc_id"]].append((r["start"], np.frombuffer(r["ids"], "<u4").tolist()))
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(ranks, "rb") as lines:
+        words = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+    texts = Counter((r["doc_id"], r["text"] or "") for r in docs.collect())
+    for (doc, text), copies in texts.items():  # the sequences hold all texts and can be read back
+        own = sorted(pieces[doc])
+        assert sum(len(ids) for _, ids in own) % copies == 0
+        if copies == 1:
+            *ids, end = [i for _, ids in own for i in ids]
+            assert b"".join(words[i] for i in ids).decode() == text and end == packing.END_OF_TEXT
