@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents as pieces of training sequences."""
-    return packing.packed_documents(docs)
+    """All documents as pieces of training sequences, token ids included."""
+    return packing.training_pieces(docs)
 
 
 STAGES = [
