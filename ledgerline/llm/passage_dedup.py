@@ -17,16 +17,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
 from .anchors import segments
+from .membership import mark_likely
+from .slicing import byte_slices
 from .staging import staged
 from .wordhash import text_bytes
-from .workers import map_batches, share_package, type_name
+from .workers import map_batches, share_package
 
-SLICE = 256  # documents handled at a time in a task
+PORTION = 4 << 20  # bytes of text handled together
+NO_ID = -2**63  # stands for a null id, before all others
+#: Segments on their way to the task that compares them.  Each row holds those of one portion for one part.
+KINDS = {"id": "<i8", "print": "<i4", "start": "<u4", "windows": "<u4", "side": "<u8", "content": "<u8", "state": "<u1"}
+DEALT = "part int, settled boolean, " + ", ".join(f"{name} binary" for name in KINDS)
 
 
 def suffix_matches(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,84 +60,144 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge[::2], edge[1::2]
 
 
-def find_repeats(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """``id``, ``print`` (hash of the text) and ``spans`` to remove, for texts that have any.
+def _located(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Segments of the texts of a batch (id, print, text), a few megabytes at a time: id, print and start,
+    then windows, left, right and content as in ``segments``.  A longer text is cut into overlapping pieces."""
+    for own in byte_slices(batch, 2, PORTION):
+        ids, prints = (own.column(i).to_numpy() for i in range(2))
+        data, offsets = text_bytes(own.column(2))
+        step = max(len(data), 1) if len(own) > 1 else PORTION
+        for begin in range(0, len(data), step):
+            piece = data[begin:begin + step + length - 1]
+            found = segments(piece, offsets if len(own) > 1 else np.array([0, len(piece)]), length)
+            yield (ids[found.doc], prints[found.doc], found.start + begin, found.windows, found.left, found.right,
+                   found.content)
 
-    ``docs`` has ``id`` and ``text``.  A span is the first and the last string to remove, as the
-    positions where they start.
+
+def _packed(part: np.ndarray, settled: bool, columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """One row of ``DEALT`` per part, with its share of the columns."""
+    order = np.argsort(part, kind="stable")
+    begins = np.flatnonzero(np.diff(part[order], prepend=-1))
+    ends = np.append(begins[1:], len(part))
+    shares = [[c[order[a:b]].astype(kind).tobytes() for a, b in zip(begins, ends)] for c, kind in zip(columns, KINDS.values())]
+    shares += [[b""] * len(begins)] * (len(KINDS) - len(columns))
+    yield pa.RecordBatch.from_arrays([pa.array(part[order[begins]], pa.int32()), pa.array([settled] * len(begins), pa.bool_()),
+                                      *(pa.array(share, pa.binary()) for share in shares)], ["part", "settled", *KINDS])
+
+
+def _unpacked(table: pa.Table, names: list[str]) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(table[name].to_pylist()), KINDS[name]) for name in names]
+
+
+def _groups(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted rows, the first row of each one's group and the size of that group."""
+    new = np.append(True, np.any([k[1:] != k[:-1] for k in keys], axis=0))[:len(keys[0])]
+    begins = np.flatnonzero(new)
+    sizes = np.diff(np.append(begins, len(new)))
+    return np.repeat(begins, sizes), np.repeat(sizes, sizes)
+
+
+def find_segments(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """``id``, ``print``, ``start`` and ``windows`` of segments that repeat elsewhere as a whole, and, with the
+    ``bucket`` to compare them in, of those that only share their surroundings with others.
+
+    Of equal segments read together only the first is dealt out, so a passage of a third of all texts is sent
+    once per portion and not once per text.
     """
-    spark, kind = docs.sparkSession, type_name(docs, "id")
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    printed = docs.withColumn("print", F.xxhash64("text"))
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_go(place: list[np.ndarray], first: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return np.any([c != c[first] for c in place], axis=0) if keep_first else size > 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), SLICE):
-                own = batch.slice(at, SLICE)
-                found = segments(*text_bytes(own.column(2)), length)
-                doc = pa.array(found.doc)
-                yield pa.RecordBatch.from_arrays(
-                    [own.column(0).take(doc), own.column(1).take(doc), pa.array(found.start), pa.array(found.windows),
-                     *(pa.array(v.view(np.int64)) for v in (found.left, found.right, found.content))],
-                    ["id", "print", "start", "windows", "left", "right", "content"])
-
-    cuts = staged(map_batches(printed.select("id", "print", "text"), cut,
-                              f"id {kind}, print long, start long, windows long, left long, right long, content long"),
-                  "text-segments")
-    distinct = staged(cuts.groupBy("content").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "print", "start")).alias("first"),
-        F.first("windows").alias("windows"), F.first("left").alias("left"), F.first("right").alias("right")),
-        "distinct-segments")
-    sides = distinct.select("content", F.explode(F.array_distinct(F.array("left", "right"))).alias("side")).where("side <> 0")
-    differ = sides.join(sides.groupBy("side").agg(F.count(F.lit(1)).alias("m")).where("m > 1"), "side")
-    wanted = (differ.withColumn("bucket", F.pmod("side", F.lit(parts)).cast("int"))
-              .select("bucket", "content").distinct().join(distinct, "content")
-              .groupBy(F.col("first.id").alias("_id"), F.col("first.print").alias("_print"))
-              .agg(F.collect_list(F.struct("bucket", "content", F.col("first.start").alias("start"), "windows")).alias("cuts")))
+            for name, mark, start, windows, left, right, content in _located(batch, length):
+                order = np.lexsort((start, mark, name, content))
+                name, mark, start, windows, left, right, content = (
+                    c[order] for c in (name, mark, start, windows, left, right, content))
+                first, size = _groups([content])
+                gone = to_go([name, mark, start], first, size)
+                yield from _packed(name[gone] % parts, True, [c[gone] for c in (name, mark, start, windows)])
+                one = first == np.arange(len(first))
+                for side, leads, use in ((left, True, one & (left != 0)), (right, False, one & (right != 0) & (right != left))):
+                    state = 2 * gone + (leads | (left == 0))
+                    yield from _packed((side[use] % np.uint64(parts)).astype(np.int64), False,
+                                       [c[use] for c in (name, mark, start, windows, side, content, state)])
+
+    def compare(table: pa.Table) -> pa.Table:
+        known = _unpacked(table.filter(table["settled"]), list(KINDS)[:4])
+        rows = _unpacked(table.filter(pc.invert(table["settled"])), list(KINDS))
+        order = np.lexsort([rows[i] for i in (2, 1, 0, 5, 4)])
+        name, mark, start, windows, side, content, state = (c[order] for c in rows)
+        first, size = _groups([side, content])
+        gone = to_go([name, mark, start], first, size) & (state == 1)  # told once, and only if not known yet
+        one = first == np.arange(len(first))
+        differ = np.flatnonzero(one)[_groups([side[one]])[1] > 1] if len(first) else first
+        found = [np.concatenate([k, c[gone], c[differ]]) for k, c in zip(known, (name, mark, start, windows))]
+        settled = len(found[0]) - len(differ)
+        bucket = pa.array(np.append(np.zeros(settled, np.int64), (side[differ] % np.uint64(64 * parts)).astype(np.int64)),
+                          mask=np.arange(len(found[0])) < settled)
+        return pa.table([pa.array(c.astype(np.int64)) for c in found] + [bucket], ["id", "print", "start", "windows", "bucket"])
+
+    share_package(texts.sparkSession)
+    return (map_batches(texts.select("id", "print", "text"), deal, DEALT).groupBy("part")
+            .applyInArrow(compare, "id long, print long, start long, windows long, bucket long"))
+
+
+def _with_text(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """``texts`` with the other columns of ``found``, null where it lacks them; only texts that may have any are shuffled."""
+    marked = mark_likely(texts, found, "id")
+    own = found.withColumnsRenamed({"id": "_id", "print": "_print"})
+    joined = marked.where("_likely").join(own, (F.col("id") == F.col("_id")) & (F.col("print") == F.col("_print")), "left")
+    return marked.where("not _likely").unionByName(joined.drop("_id", "_print"), allowMissingColumns=True)
+
+
+def find_repeats(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """``id``, ``print`` and ``spans`` to remove, for texts that have any.
+
+    ``texts`` has ``id``, ``print`` (a hash of the text) and ``text``.  A span is the first and the last
+    string to remove, as the positions where they start.
+    """
+    found = staged(find_segments(texts, length, keep_first), "text-segments")
+    wanted = (found.where("bucket is not null").groupBy("id", "print")
+              .agg(F.collect_set(F.struct("bucket", "start", "windows")).alias("cuts")))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, mark, text, wants in zip(*(c.to_pylist() for c in batch.columns)):
+            for row in range(len(batch)):
+                name, mark, text, wants = (c[row].as_py() for c in batch.columns)
                 data = text.encode()
-                rows = [(w["bucket"], w["content"], name, mark, w["start"],
-                         data[w["start"]:w["start"] + w["windows"] + length - 1]) for w in wants]
-                types = (pa.int32(), pa.int64(), batch.column(0).type, pa.int64(), pa.int64(), pa.binary())
+                rows = [(w["bucket"], name, mark, w["start"], data[w["start"]:w["start"] + w["windows"] + length - 1])
+                        for w in wants]
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                                 ["bucket", "content", "id", "print", "start", "bytes"])
+                                                 ["bucket", "id", "print", "start", "bytes"])
 
     def match(table: pa.Table) -> pa.Table:
         table = table.sort_by([("id", "ascending"), ("print", "ascending"), ("start", "ascending")])
-        once = np.unique(table["content"].to_numpy(), return_index=True)[1]  # rows may repeat
-        table = table.take(pa.array(np.sort(once)))
-        pieces = table["bytes"].to_pylist()
+        place = [table[name].to_numpy() for name in ("id", "print", "start")]
+        once = np.flatnonzero(_groups(place)[0] == np.arange(len(table)))  # rows may repeat
+        name, mark, start = (c[once] for c in place)
+        pieces = table["bytes"].take(pa.array(once)).to_pylist()
         sizes = np.array([len(p) for p in pieces])
         offsets, windows = np.cumsum(sizes) - sizes, sizes - length + 1
         owner = np.repeat(np.arange(len(pieces)), windows)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-        earlier, later = suffix_matches(np.frombuffer(b"".join(pieces), np.uint8), offsets[owner] + place, length)
+        at = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+        earlier, later = suffix_matches(np.frombuffer(b"".join(pieces), np.uint8), offsets[owner] + at, length)
         grid = np.zeros(len(owner) + len(pieces), bool)  # a gap after each piece ends its runs
         grid[np.arange(len(owner)) + owner] = earlier if keep_first else earlier | later
         begin, end = _runs(grid)
         begins = np.cumsum(windows + 1) - windows - 1
         piece = np.searchsorted(begins, begin, "right") - 1
-        return pa.table({"content": table["content"].take(pa.array(piece)), "from": begin - begins[piece],
-                         "to": end - 1 - begins[piece]})
-
-    share_package(spark)
-    texts = printed.join(wanted, printed["id"].eqNullSafe(wanted["_id"]) & (printed["print"] == wanted["_print"]))
-    partly = (map_batches(texts.select("id", "print", "text", "cuts"), fetch,
-                          f"bucket int, content long, id {kind}, print long, start long, bytes binary")
-              .groupBy("bucket").applyInArrow(match, "content long, from long, to long")
-              .groupBy("content").agg(F.collect_set(F.struct("from", "to")).alias("found")))
-    known = distinct.join(partly, "content", "left").where("n > 1 or found is not null").select("content", "n", "first", "found")
-    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("from"), (F.col("windows") - 1).alias("to")))
-    is_first = F.struct("id", "print", "start").eqNullSafe(F.col("first"))
-    all_of_it = (F.col("n") > 1) & (~is_first if keep_first else F.lit(True))
-    return (cuts.join(known, "content")
-            .withColumn("span", F.explode(F.when(all_of_it, whole).otherwise(F.col("found"))))
-            .groupBy("id", "print")
-            .agg(F.collect_set(F.struct((F.col("start") + F.col("span.from")).alias("from"),
-                                        (F.col("start") + F.col("span.to")).alias("to"))).alias("spans")))
+        begin, end = begin - begins[piece] + start[piece], end - 1 - begins[piece] + start[piece]
+        return pa.table({"id": name[piece], "print": mark[piece], "from": begin, "to": end})
+
+    partly = (map_batches(_with_text(texts, wanted).where("cuts is not null").select("id", "print", "text", "cuts"), fetch,
+                          "bucket long, id long, print long, start long, bytes binary")
+              .groupBy("bucket").applyInArrow(match, "id long, print long, from long, to long"))
+    whole = found.where("bucket is null").select("id", "print", F.col("start").alias("from"),
+                                                 (F.col("start") + F.col("windows") - 1).alias("to"))
+    return whole.unionByName(partly).groupBy("id", "print").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True, id_column: str = "doc_id",
@@ -139,13 +206,14 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
 
     Removes every byte covered by a string of ``length`` bytes that also starts elsewhere in the
     corpus, the same text included; with ``keep_first`` only if it also starts earlier, in order
-    of id.  Strings never reach over the end of a text.  Null texts count as empty.  Of rows that
+    of id.  Strings never reach over the end of a text.  Ids are whole numbers; a null id comes
+    before all others.  Null texts count as empty.  Of rows that
     repeat an id and text, each loses all its repeated strings, or with ``keep_first`` none of
     those that first occur there.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    spans = find_repeats(texts, length, keep_first).select(F.col("id").alias("_id"), F.col("print").alias("_print"), "spans")
-    joined = texts.join(spans, texts["id"].eqNullSafe(spans["_id"]) & (F.xxhash64("text") == spans["_print"]), "left")
+    texts = docs.select(F.col(id_column).cast("bigint").alias("own_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    texts = texts.select("own_id", F.coalesce("own_id", F.lit(NO_ID)).alias("id"), F.hash("text").cast("bigint").alias("print"), "text")
+    spans = staged(find_repeats(texts, length, keep_first), "repeated-passages")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,8 +232,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
                 [batch.column(0), *(pa.array([r[i] for r in rows], t) for i, t in enumerate(types))],
                 ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return map_batches(joined.select("id", "text", "spans"), cut,
-                       f"id {type_name(texts, 'id')}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return map_batches(_with_text(texts, spans).select("own_id", "text", "spans"), cut,
+                       "id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
