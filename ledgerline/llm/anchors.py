@@ -67,3 +67,10 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> Segments:
     right = np.where(after <= offsets[doc + 1], hashed(anchor, np.minimum(after, len(data))), 0)
     content = hashed(start, start + windows + length - 1) ^ windows.astype(np.uint64)
     return Segments(doc, start - offsets[doc], windows, left, right, content)
+
+
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every string of ``length`` bytes in ``data``, in order."""
+    prefix = np.append(np.uint64(0), np.cumsum(_VALUE[data] * np.cumprod(np.full(len(data), _BASE, np.uint64))))
+    inverse = np.cumprod(np.full(max(0, len(data) - length + 1), _UNBASE, np.uint64))
+    return mixed((prefix[length:] - prefix[:-length]) * inverse)

@@ -9,6 +9,8 @@ suffixes of a large corpus, so equal strings are first brought together:
 3. Only segments that share surroundings but differ, at the edges of copied passages, are moved
    with their bytes.  The strings of ``length`` bytes in each bucket are sorted by prefix doubling.
    Equal strings stay in text order, so a string occurs earlier or later if a neighbour equals it.
+4. Where very many different segments share surroundings, no bucket could hold them.  Each of their
+   strings is then compared by its hash, like a segment of its own.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from .anchors import segments
+from .anchors import segments, window_hashes
 from .membership import mark_likely
 from .slicing import byte_slices
 from .staging import staged
@@ -97,51 +99,52 @@ def _groups(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(begins, sizes), np.repeat(sizes, sizes)
 
 
-def find_segments(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """``id``, ``print``, ``start`` and ``windows`` of segments that repeat elsewhere as a whole, and, with the
-    ``bucket`` to compare them in, of those that only share their surroundings with others.
+def _to_go(place: list[np.ndarray], first: np.ndarray, size: np.ndarray, keep_first: bool) -> np.ndarray:
+    return np.any([c != c[first] for c in place], axis=0) if keep_first else size > 1
 
-    Of equal segments read together only the first is dealt out, so a passage of a third of all texts is sent
-    once per portion and not once per text.
-    """
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def to_go(place: list[np.ndarray], first: np.ndarray, size: np.ndarray) -> np.ndarray:
-        return np.any([c != c[first] for c in place], axis=0) if keep_first else size > 1
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, mark, start, windows, left, right, content in _located(batch, length):
-                order = np.lexsort((start, mark, name, content))
-                name, mark, start, windows, left, right, content = (
-                    c[order] for c in (name, mark, start, windows, left, right, content))
-                first, size = _groups([content])
-                gone = to_go([name, mark, start], first, size)
-                yield from _packed(name[gone] % parts, True, [c[gone] for c in (name, mark, start, windows)])
-                one = first == np.arange(len(first))
-                for side, leads, use in ((left, True, one & (left != 0)), (right, False, one & (right != 0) & (right != left))):
-                    state = 2 * gone + (leads | (left == 0))
-                    yield from _packed((side[use] % np.uint64(parts)).astype(np.int64), False,
-                                       [c[use] for c in (name, mark, start, windows, side, content, state)])
+def _dealt(place: list[np.ndarray], windows: np.ndarray, left: np.ndarray, right: np.ndarray, content: np.ndarray,
+           keep_first: bool, parts: int) -> Iterator[pa.RecordBatch]:
+    """Segments read together, by their surroundings.  ``place`` is id, print and start.
 
+    Of equal segments only the first is dealt out, so a passage of a third of all texts is sent
+    once per portion and not once per text.
+    """
+    order = np.lexsort((*place[::-1], content))
+    first, size = _groups([content[order]])
+    gone, one = np.empty(len(order), bool), np.empty(len(order), bool)
+    gone[order] = _to_go([c[order] for c in place], first, size, keep_first)
+    one[order] = first == np.arange(len(first))
+    yield from _packed(place[0][gone] % parts, True, [c[gone] for c in (*place, windows)])
+    for side, leads, use in ((left, True, one & (left != 0)), (right, False, one & (right != 0) & (right != left))):
+        state = 2 * gone + (leads | (left == 0))
+        yield from _packed((side[use] % np.uint64(parts)).astype(np.int64), False,
+                           [c[use] for c in (*place, windows, side, content, state)])
+
+
+def _compared(dealt: DataFrame, keep_first: bool, crowd: int, parts: int) -> DataFrame:
+    """``id``, ``print``, ``start`` and ``windows`` of segments that repeat elsewhere as a whole, and of those
+    that only share their surroundings with others, with the ``bucket`` to compare them in.
+
+    The bucket is -1 where more than ``crowd`` different segments share surroundings.
+    """
     def compare(table: pa.Table) -> pa.Table:
         known = _unpacked(table.filter(table["settled"]), list(KINDS)[:4])
         rows = _unpacked(table.filter(pc.invert(table["settled"])), list(KINDS))
         order = np.lexsort([rows[i] for i in (2, 1, 0, 5, 4)])
         name, mark, start, windows, side, content, state = (c[order] for c in rows)
         first, size = _groups([side, content])
-        gone = to_go([name, mark, start], first, size) & (state == 1)  # told once, and only if not known yet
-        one = first == np.arange(len(first))
-        differ = np.flatnonzero(one)[_groups([side[one]])[1] > 1] if len(first) else first
+        gone = _to_go([name, mark, start], first, size, keep_first) & (state == 1)  # told once, if not known yet
+        one = np.flatnonzero(first == np.arange(len(first)))
+        others = _groups([side[one]])[1]
+        differ, others = one[others > 1], others[others > 1]
         found = [np.concatenate([k, c[gone], c[differ]]) for k, c in zip(known, (name, mark, start, windows))]
+        bucket = np.where(others > crowd, -1, (side[differ] % np.uint64(64 * parts)).astype(np.int64))
         settled = len(found[0]) - len(differ)
-        bucket = pa.array(np.append(np.zeros(settled, np.int64), (side[differ] % np.uint64(64 * parts)).astype(np.int64)),
-                          mask=np.arange(len(found[0])) < settled)
+        bucket = pa.array(np.append(np.zeros(settled, np.int64), bucket), mask=np.arange(len(found[0])) < settled)
         return pa.table([pa.array(c.astype(np.int64)) for c in found] + [bucket], ["id", "print", "start", "windows", "bucket"])
 
-    share_package(texts.sparkSession)
-    return (map_batches(texts.select("id", "print", "text"), deal, DEALT).groupBy("part")
-            .applyInArrow(compare, "id long, print long, start long, windows long, bucket long"))
+    return dealt.groupBy("part").applyInArrow(compare, "id long, print long, start long, windows long, bucket long")
 
 
 def _with_text(texts: DataFrame, found: DataFrame) -> DataFrame:
@@ -152,15 +155,40 @@ def _with_text(texts: DataFrame, found: DataFrame) -> DataFrame:
     return marked.where("not _likely").unionByName(joined.drop("_id", "_print"), allowMissingColumns=True)
 
 
-def find_repeats(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
+def find_repeats(texts: DataFrame, length: int, keep_first: bool, crowd: int) -> DataFrame:
     """``id``, ``print`` and ``spans`` to remove, for texts that have any.
 
     ``texts`` has ``id``, ``print`` (a hash of the text) and ``text``.  A span is the first and the last
     string to remove, as the positions where they start.
     """
-    found = staged(find_segments(texts, length, keep_first), "text-segments")
-    wanted = (found.where("bucket is not null").groupBy("id", "print")
-              .agg(F.collect_set(F.struct("bucket", "start", "windows")).alias("cuts")))
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for *place, windows, left, right, content in _located(batch, length):
+                yield from _dealt(place, windows, left, right, content, keep_first, parts)
+
+    share_package(texts.sparkSession)
+    found = staged(_compared(map_batches(texts.select("id", "print", "text"), deal, DEALT), keep_first, crowd, parts), "text-segments")
+
+    def with_cuts(which: str) -> DataFrame:
+        cuts = (found.where(which).groupBy("id", "print")
+                .agg(F.collect_set(F.struct("bucket", "start", "windows")).alias("cuts")))
+        return _with_text(texts, cuts).where("cuts is not null").select("id", "print", "text", "cuts")
+
+    def deal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own in byte_slices(batch, 2, PORTION):
+                rows = []
+                for name, mark, text, wants in zip(*(c.to_pylist() for c in own.columns)):
+                    data = np.frombuffer(text.encode(), np.uint8)
+                    rows += [(name, mark, w["start"], window_hashes(data[w["start"]:w["start"] + w["windows"] + length - 1], length))
+                             for w in wants]
+                counts = [len(r[3]) for r in rows]
+                place = [np.repeat(np.array([r[i] for r in rows], np.int64), counts) for i in range(3)]
+                place[2] += np.concatenate([np.arange(n) for n in counts])
+                hashes = np.concatenate([r[3] for r in rows])
+                yield from _dealt(place, np.ones(len(hashes), np.int64), hashes, np.zeros_like(hashes), hashes, keep_first, parts)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,16 +220,16 @@ def find_repeats(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
         begin, end = begin - begins[piece] + start[piece], end - 1 - begins[piece] + start[piece]
         return pa.table({"id": name[piece], "print": mark[piece], "from": begin, "to": end})
 
-    partly = (map_batches(_with_text(texts, wanted).where("cuts is not null").select("id", "print", "text", "cuts"), fetch,
-                          "bucket long, id long, print long, start long, bytes binary")
+    partly = (map_batches(with_cuts("bucket >= 0"), fetch, "bucket long, id long, print long, start long, bytes binary")
               .groupBy("bucket").applyInArrow(match, "id long, print long, from long, to long"))
-    whole = found.where("bucket is null").select("id", "print", F.col("start").alias("from"),
+    crowded = _compared(map_batches(with_cuts("bucket = -1"), deal_windows, DEALT), keep_first, crowd, parts)
+    whole = found.where("bucket is null").unionByName(crowded).select("id", "print", F.col("start").alias("from"),
                                                  (F.col("start") + F.col("windows") - 1).alias("to"))
     return whole.unionByName(partly).groupBy("id", "print").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True, id_column: str = "doc_id",
-                   text_column: str = "text") -> DataFrame:
+                   text_column: str = "text", crowd: int = 256) -> DataFrame:
     """``id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining bytes) per row.
 
     Removes every byte covered by a string of ``length`` bytes that also starts elsewhere in the
@@ -210,10 +238,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
     before all others.  Null texts count as empty.  Of rows that
     repeat an id and text, each loses all its repeated strings, or with ``keep_first`` none of
     those that first occur there.
+
+    ``crowd`` changes how repeats are found, not which: passages with more than so many different
+    surroundings are compared string by string, spread over all tasks.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("own_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     texts = texts.select("own_id", F.coalesce("own_id", F.lit(NO_ID)).alias("id"), F.hash("text").cast("bigint").alias("print"), "text")
-    spans = staged(find_repeats(texts, length, keep_first), "repeated-passages")
+    spans = staged(find_repeats(texts, length, keep_first, crowd), "repeated-passages")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -131,10 +131,12 @@ def test_repeated_passages_match_brute_force(spark):
                 if seen[own] > 1 and not (keep_first and places[own][0] == (n, p)):
                     gone.update(range(p, p + 400))
             want[(i, len(data), len(gone), bytes(b for k, b in enumerate(data) if k not in gone))] += 1
-        found = passage_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), keep_first=keep_first)
-        got = Counter((r["id"], r["n_bytes"], r["n_removed"], bytes(r["kept"])) for r in found.collect()
-                      if not (keep_first and r["id"] == 43))
-        assert got == want
+        for crowd in (2, 256):
+            found = passage_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), keep_first=keep_first,
+                                                 crowd=crowd)
+            got = Counter((r["id"], r["n_bytes"], r["n_removed"], bytes(r["kept"])) for r in found.collect()
+                          if not (keep_first and r["id"] == 43))
+            assert got == want
 
 
 def test_sources_come_near_their_targets(spark, sf001):
@@ -202,3 +204,14 @@ def test_pipeline_stages_keep_the_columns(spark, sf0001):
         if copies == 1:
             *ids, end = [i for _, ids in own for i in ids]
             assert b"".join(words[i] for i in ids).decode() == text and end == packing.END_OF_TEXT
+
+
+def test_passages_of_an_empty_table_and_of_a_very_long_text(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string, id string")
+    assert passage_dedup.remove_repeats(empty).count() == 0
+    rng = random.Random(8)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(1000))
+    long = "".join(rng.choices("abcdefgh ", k=passage_dedup.PORTION - 500)) + passage + "".join(rng.choices("abcdefgh ", k=9000))
+    rows = [(1, long), (2, "x" + passage + "y"), (None, None)]
+    found = passage_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), keep_first=False)
+    assert sorted((r["n_removed"], r["n_spans"]) for r in found.collect()) == [(0, 0), (1000, 1), (1000, 1)]
