@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
+from .slicing import byte_slices
 from .wordhash import text_bytes
 from .workers import map_batches, type_name
 
@@ -39,6 +41,7 @@ ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]+")
 NAMES = [b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key"]
 
+PORTION = 8 << 20  # bytes of text handled together
 SHORTEST_TOKEN = 20
 #: Alphabets of encoded random bytes, the narrowest that fits a token is taken for its encoding.
 ALPHABETS = {
@@ -88,10 +91,9 @@ def _tokens(data: np.ndarray, offsets: np.ndarray, shortest: int) -> tuple[np.nd
     if len(data) and inside[0]:
         change = np.append(0, change)
     starts, ends = change[::2], change[1::2]
-    for edge in offsets[1:-1][inside[offsets[1:-1]]]:  # a token may go on in the next text
-        at = np.searchsorted(starts, edge) - 1
-        if at >= 0 and starts[at] < edge < ends[at]:
-            starts, ends = np.insert(starts, at + 1, edge), np.insert(ends, at, edge)
+    borders = np.unique(offsets[1:-1])
+    borders = borders[inside[borders] & inside[borders - 1]]  # the next text begins as this one ends
+    starts, ends = np.sort(np.append(starts, borders)), np.sort(np.append(ends, borders))
     long = ends - starts >= shortest
     starts, ends = starts[long], ends[long]
     limits = offsets[np.searchsorted(offsets, starts, "right")] if len(starts) else ends
@@ -113,7 +115,7 @@ def _encoding(token: np.ndarray) -> tuple[str, np.ndarray]:
 def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each byte occurs, and at 256 and 257 how often its class stays and changes."""
     counts = np.zeros(258, np.int64)
-    for batch in batches:
+    for batch in (own for batch in batches for own in byte_slices(batch, 0, PORTION)):
         data, offsets = text_bytes(batch.column(0))
         counts[:256] += np.bincount(data, minlength=256)
         kinds = np.append(_CLASS[data], np.int8(-1))
@@ -154,7 +156,7 @@ def _evidence(token: np.ndarray, language: Language) -> int:
 
 def _gather(batches: Iterator[pa.RecordBatch], language: Language) -> Iterator[pa.RecordBatch]:
     seen: dict[int, int] = {}
-    for batch in batches:
+    for batch in (own for batch in batches for own in byte_slices(batch, 0, PORTION)):
         data, offsets = text_bytes(batch.column(0))
         for start, end in zip(*_tokens(data, offsets, SHORTEST_TOKEN)):
             step = min(_evidence(data[start:end], language), 700)
@@ -221,9 +223,11 @@ def _named(data: np.ndarray, offsets: np.ndarray) -> list[int]:
 def _spans(texts: pa.Array, language: Language) -> list[list[dict]]:
     data, offsets = text_bytes(texts)
     found: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
+    assigned = {}
     for doc in _named(data, offsets):
         text = texts[doc].as_py() or ""
         found[doc] += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
+        assigned[doc] = [b for _, _, b in found[doc]], [a for a, _, _ in found[doc]]
     characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
     starts, ends = _tokens(data, offsets, 16)
     docs = np.searchsorted(offsets, starts, "right") - 1
@@ -232,7 +236,9 @@ def _spans(texts: pa.Array, language: Language) -> list[list[dict]]:
         token = data[start:end].tobytes()
         own = [(at + m.start(), 1, at + m.end()) for m in ACCESS.finditer(token) if len(m[0]) >= 18]
         own += [(at + m.start(), 2, at + m.end()) for m in HEX.finditer(token) if len(m[0]) >= 16]
-        known = own or any(a < at + end - start and at < b for a, _, b in found[doc])
+        until, since = assigned.get(doc, ((), ()))
+        nearest = bisect_right(until, at)  # the first assignment that does not end before the token
+        known = own or (nearest < len(since) and since[nearest] < at + end - start)
         if not known and _evidence(data[start:end], language) >= language.least:
             own = [(at, 3, at + end - start)]
         found[doc] += own
@@ -247,7 +253,7 @@ def find_secrets(docs: DataFrame, language: Language, id_column: str = "doc_id",
     have no secrets, and repeated rows are reported each.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (own for batch in batches for own in byte_slices(batch, 1, PORTION)):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(_spans(batch.column(1), language), kinds)], ["id", "secrets"])
 
