@@ -9,7 +9,8 @@ from collections import Counter, defaultdict
 import numpy as np
 
 import corpus_pipeline
-from ledgerline.llm import exact_dedup, mixing, near_dedup, packing, passage_dedup, sharding
+from ledgerline.llm import (exact_dedup, mixing, near_dedup, packing, passage_dedup, quality, repeated_phrases, sharding,
+                            text_search, token_alignment, url_rules)
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.membership import mark_likely
 from oracle import assert_same
@@ -154,6 +155,28 @@ def test_sources_come_near_their_targets(spark, sf001):
     assert all(abs(taken[s] - target[s]) <= largest[s] for s in target)
 
 
+def test_targets_match_a_plain_calculation(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        sizes, sources = Counter(), {}
+        for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text").collect():
+            sizes[r["source"]] += len((r["text"] or "").encode().split())
+            sources[r["doc_id"]] = r["source"]
+        names = sorted(sizes, key=lambda n: (n is None, n))
+        weight = {n: (5, 2, 1)[i % 3] for i, n in enumerate(names)}
+        full, target = {n for n in names if not sizes[n]}, {}
+        while True:  # a source at three times its size is full, the others share the rest
+            left = sum(sizes.values()) - sum(3 * sizes[n] for n in full)
+            open_weight = sum(weight[n] for n in names if n not in full)
+            target = {n: 3 * sizes[n] if n in full else left * weight[n] / open_weight for n in names}
+            over = {n for n in names if n not in full and target[n] > 3 * sizes[n]}
+            if not over:
+                break
+            full |= over
+        for r in mixing.source_mix(spark, folder).collect():
+            own = sources[r["doc_id"]]
+            assert r["source_size"] == sizes[own] and abs(r["target"] - target[own]) < 1e-6 * max(1, target[own])
+
+
 def test_mixing_odd_rows(spark):
     rows = [(1, "a b c", "x"), (2, None, None), (3, "d", None), (4, "", "y"), (None, "e f", "x"), (1, "a b c", "x")]
     mixed = mixing.mix_documents(frame(spark, rows), (5, 2, 1))
@@ -215,3 +238,12 @@ def test_passages_of_an_empty_table_and_of_a_very_long_text(spark):
     rows = [(1, long), (2, "x" + passage + "y"), (None, None)]
     found = passage_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), keep_first=False)
     assert sorted((r["n_removed"], r["n_spans"]) for r in found.collect()) == [(0, 0), (1000, 1), (1000, 1)]
+
+
+def test_reports_over_empty_tables(spark, odd_dir, scratch):
+    for name in ("documents", "labels", "pages"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    for report in (quality.document_quality, url_rules.page_verdicts, packing.document_sequences, text_search.similar_documents,
+                   sharding.document_shards, repeated_phrases.document_phrases, token_alignment.document_alignment,
+                   corpus_pipeline.run):
+        assert report(spark, scratch).count() == 0
