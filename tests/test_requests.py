@@ -1,3 +1,5 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +69,23 @@ def test_flatten_and_retype_shapes(spark, sf001):
     assert retyped.count() == requests.measurement_requests(spark, sf001).count()
 
 
+def test_flatten_and_retype_values(spark, sf001):
+    bodies = {r.line_id: json.loads(r.body) for r in requests.request_json_gate(spark, sf001).where("accepted").select("line_id")
+              .join(spark.read.parquet(f"{sf001}/request_files.parquet"), "line_id").collect()}
+    flat = requests.flatten_control_requests(spark, sf001).collect()
+    retyped = requests.retype_request_date_ranges(spark, sf001).collect()
+    assert {r.line_id for r in [*flat, *retyped]} == set(bodies) and len(flat) + len(retyped) == len(bodies)
+    for r in flat:
+        body = bodies[r.line_id]
+        assert [r.id, r.mediaPeriod_startDate, r.mediaPeriod_endDate, r.testPeriod_startDate, r.testPeriod_endDate] == [
+            body["id"], *(body[p][d] for p in ("mediaPeriod", "testPeriod") for d in ("startDate", "endDate"))]
+        assert r.merchants == body["merchants"]
+        assert [a.asDict() for a in r.audiences] == [{k: a.get(k) for k in ("id", "uri", "count")} for a in body["audiences"]]
+    for r in retyped:
+        assert [(d.description, str(d.startDate), str(d.endDate)) for d in r.date_ranges] == [
+            (d["description"], d["startDate"], d["endDate"]) for d in bodies[r.line_id]["dateRanges"]]
+
+
 def test_flatten_collision_raises(spark):
     df = spark.createDataFrame([((1,), 2)], "a struct<b:int>, a_b int")
     with pytest.raises(ValueError):
