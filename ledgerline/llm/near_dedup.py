@@ -10,8 +10,9 @@ all others of its group:
 3. Sets that share a PartEnum signature are tied to one of them.  The connected components
    are clusters outside of which no set has a similar one.  A few signatures of each set go first and
    tie most sets of a cluster; for all others the cluster then counts as one set.
-4. Passages that very many texts share would tie these clusters together.  They are split by the
-   sets' rarest shingles, of which similar sets have one in common too.
+4. Passages that many texts share would tie these clusters together.  They are split by the
+   sets' rarest shingles, of which similar sets have one in common too.  How many sets hold a
+   shingle is counted exactly: by rough counts, passages pass for rare once the corpus is large.
 5. Within a cluster all sets are compared exactly, in blocks of bounded size.
 """
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from ..tables import read_table
 from .components import connected_components
 from .membership import mark_likely
-from .partenum import NEAR, rarest, signatures
+from .partenum import NEAR, enough, signatures
 from .staging import staged
 from .wordhash import mixed, shingle_sets
 from .workers import map_batches, share_package, type_name
@@ -36,8 +37,10 @@ from .workers import map_batches, share_package, type_name
 WORDS = 5
 SLICE = 512  # documents handled at a time in a task
 BLOCK = 1500  # sets of a cluster compared at a time
-COUNTERS = 1 << 20  # for how common shingles are; several shingles may share one
-FIRST = 3  # signatures by which sets are tied before all others
+SHINGLE_BYTES = 4  # of a shingle's hash, to count those that sets share: one match by chance decides nothing
+FIRST = 3  # hashes by which sets are tied before all others
+SIGNATURE_BYTES = 5  # of a signature: one match by chance ties two sets, and many would tie all large ones together
+RATED_BYTES = 6  # of a shingle's hash after a byte for how common it is
 COMMON = 48  # sets from which a shingle is counted by matrix product
 
 
@@ -55,21 +58,29 @@ def _name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([_key(s) for s in sets], pa.int64())], ["id", "size", "key"])
 
 
-def _packed(sets: list[tuple[int, np.ndarray]], parts: int) -> pa.RecordBatch:
-    """Hashes of some sets dealt out by value: per part the sets' keys, their counts, the hashes."""
-    keys = np.array([key for key, _ in sets], np.int64)
+def _packed(sets: list[tuple[int, np.ndarray]], parts: int, width: int) -> pa.RecordBatch:
+    """Hashes of some sets dealt out by value."""
     values = np.concatenate([v for _, v in sets])
     owner = np.repeat(np.arange(len(sets)), [len(v) for _, v in sets])
-    part = (values % np.uint64(parts)).astype(np.int64)
+    return _dealt(np.array([key for key, _ in sets], np.int64), owner, values, (values % np.uint64(parts)).astype(np.int64), width)
+
+
+def _dealt(keys: np.ndarray, owner: np.ndarray, values: np.ndarray, part: np.ndarray, width: int) -> pa.RecordBatch:
+    """Per part the keys of sets, how many hashes each has there, and the hashes.  ``owner`` is a place in ``keys``.
+
+    Of the hashes only the upper ``width`` bytes are kept.  A chance match only lets a set stay longer, or ties
+    two sets that are then compared in vain.
+    """
     order = np.lexsort((owner, part))
     values, owner, part = values[order], owner[order], part[order]
     rows = []
-    for number, first, last in zip(*_runs(part)):
+    for _, first, last in zip(*_runs(part)):
         own, counts = np.unique(owner[first:last], return_counts=True)
-        rows.append((int(part[first]), keys[own].tobytes(), counts.astype("<u4").tobytes(), values[first:last]))
-    return pa.RecordBatch.from_arrays(
-        [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[i] for r in rows], pa.binary()) for i in (1, 2)),
-         pa.array([r[3].tobytes() for r in rows], pa.binary())], ["part", "keys", "counts", "hashes"])
+        short = values[first:last].view(np.uint8).reshape(-1, 8)[:, 8 - width:]
+        rows.append((int(part[first]), keys[own].tobytes(), counts.astype("<u4").tobytes(), short.tobytes()))
+    return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()),
+                                       *(pa.array([r[i] for r in rows], pa.binary()) for i in (1, 2, 3))],
+                                      ["part", "keys", "counts", "hashes"])
 
 
 def _runs(values: np.ndarray) -> tuple[range, list[int], list[int]]:
@@ -81,17 +92,21 @@ def _runs(values: np.ndarray) -> tuple[range, list[int], list[int]]:
 PACKED = "part int, keys binary, counts binary, hashes binary"
 
 
-def _unpacked(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """All hashes of a part, sorted, with the keys of their sets."""
+def _unpacked(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All hashes of a part, sorted, with the keys of their sets.  ``width`` is that of ``_dealt``."""
     read = lambda name, dtype: np.frombuffer(b"".join(table[name].to_pylist()), dtype)
-    hashes, owner = read("hashes", kind), np.repeat(read("keys", np.int64), read("counts", "<u4"))
+    cut = read("hashes", np.uint8).reshape(-1, width)
+    hashes = np.zeros((len(cut), 4 if width <= 4 else 8), np.uint8)
+    hashes[:, :width] = cut
+    hashes = hashes.view("<u4" if width <= 4 else "<u8").ravel()
+    owner = np.repeat(read("keys", np.int64), read("counts", "<u4"))
     order = np.argsort(hashes, kind="stable")
     return hashes[order], owner[order]
 
 
 def _count_shared(table: pa.Table, parts: int) -> pa.Table:
     """How many shingles of each set also occur in another set, dealt out by the sets' keys."""
-    hashes, owner = _unpacked(table, np.uint32)
+    hashes, owner = _unpacked(table, SHINGLE_BYTES)
     same = hashes[1:] == hashes[:-1]
     shared = np.append(same, False) | np.append(False, same)
     keys, counts = np.unique(owner[shared], return_counts=True)
@@ -110,29 +125,40 @@ def _add_up(table: pa.Table) -> pa.Table:
     return pa.table({"key": keys, "shared": np.bincount(place, counts, len(keys)).astype(np.int64)})
 
 
-def _count_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's sets the shingles of each counter occur, in 64 rows."""
-    counts = np.zeros(COUNTERS, np.int64)
-    for batch in batches:
-        values = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
-        counts += np.bincount((values % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-    if counts.any():
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(64), pa.int32()), pa.array([c.tobytes() for c in np.split(counts, 64)], pa.binary())],
-            ["place", "counts"])
+def _rate(table: pa.Table, parts: int) -> pa.Table:
+    """The shingles of this part that several sets hold, dealt out by the sets' keys.
 
+    The first byte of each says how common it is, so that a set's rarest shingles are its smallest values.
+    A value of 0 stands for a shingle that no other set holds.
+    """
+    hashes, owner = _unpacked(table, SIGNATURE_BYTES)
+    _, starts, ends = _runs(hashes)
+    held = np.subtract(ends, starts)
+    names = mixed((hashes[starts] << np.uint64(24)) | np.uint64(table["part"][0].as_py())) >> np.uint64(8)
+    names |= (np.log2(held).astype(np.uint64) + np.uint64(1)) << np.uint64(56)
+    names[held == 1] = 0
+    keys, place = np.unique(owner, return_inverse=True)
+    return pa.Table.from_batches([_dealt(keys, place, np.repeat(names, held), keys[place] % parts, RATED_BYTES)])
 
-def _sum_counters(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(c, np.int64) for c in table["counts"].to_pylist())
-    return pa.table({"place": table["place"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
+def _choose_rarest(table: pa.Table) -> pa.Table:
+    """The rarest shingles of each set, as many as similar sets cannot all have apart.
 
-def _commonness(elements: DataFrame) -> np.ndarray:
-    """The order of magnitude of each counter over all sets: one megabyte for any corpus."""
-    kind = "place int, counts binary"
-    rows = map_batches(elements.select("elements"), _count_sets, kind).groupBy("place").applyInArrow(_sum_counters, kind)
-    counts = b"".join(r["counts"] for r in sorted(rows.collect(), key=lambda r: r["place"]))
-    return np.log2(np.frombuffer(counts or bytes(8), np.int64) + 1).astype(np.uint8)
+    A set that shares too few of its shingles has no similar one and is left out.
+    """
+    values, owner = _unpacked(table, RATED_BYTES)
+    keys, place = np.unique(owner, return_inverse=True)
+    order = np.argsort(place, kind="stable")  # the values stay in order within each set
+    values, place = values[order], place[order]
+    sizes = np.bincount(place, minlength=len(keys))
+    shared = np.bincount(place, values > 0, len(keys))
+    wanted = np.where(shared * 100 >= sizes * NEAR, enough(sizes), 0)
+    within = np.arange(len(place)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    use = (within < wanted[place]) & (values > 0)
+    values, place = mixed(values[use]), place[use]
+    _, starts, ends = _runs(place)
+    return pa.table({"key": pa.array(keys[place[starts]], pa.int64()),
+                     "elements": pa.array([values[first:last].tobytes() for first, last in zip(starts, ends)], pa.binary())})
 
 
 def _first(hashes: np.ndarray) -> np.ndarray:
@@ -151,7 +177,7 @@ def _united(names: list[int], hashes: list[np.ndarray]) -> list[tuple[int, np.nd
 
 def _tie(table: pa.Table) -> pa.Table:
     """Tie each set to the smallest one that it reaches over signatures of this part."""
-    hashes, owner = _unpacked(table, np.uint32)
+    hashes, owner = _unpacked(table, SIGNATURE_BYTES)
     keys, place = np.unique(owner, return_inverse=True)
     _, starts, ends = _runs(hashes)
     root = np.arange(len(keys))
@@ -171,6 +197,25 @@ def _by_hash(df: DataFrame, pack: Callable, use: Callable, schema: str) -> DataF
     return map_batches(df, pack, PACKED).groupBy("part").applyInArrow(use, schema)
 
 
+def _tied(sets: DataFrame, hashes: Callable[[np.ndarray], np.ndarray], parts: int) -> DataFrame:
+    """The connected components of sets that have some of their ``hashes`` in common, as ``node`` and ``root``."""
+    def tie(named: DataFrame, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, len(batch), SLICE):
+                    names, held = (c.to_pylist() for c in batch.slice(at, SLICE).columns)
+                    own = [choose(hashes(np.frombuffer(s, np.uint64))) for s in held]
+                    yield _packed(_united(names, own), parts, SIGNATURE_BYTES)
+
+        return _by_hash(named, pack, _tie, "a long, b long")
+
+    first = staged(connected_components(tie(sets.select("key", "elements"), _first)), "first-tied-sets")
+    contracted = (sets.join(first.withColumnRenamed("node", "key"), "key", "left")
+                  .select(F.coalesce("root", "key").alias("name"), "elements"))
+    return connected_components(tie(contracted, lambda own: own).unionByName(
+        first.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all intersections."""
     n = len(sets)
@@ -245,7 +290,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 new = {k: s for k, s in new.items() if k not in seen}
                 seen.update(new)
                 if new:
-                    yield _short(_packed(list(new.items()), parts))
+                    yield _packed(list(new.items()), parts, SHINGLE_BYTES)
 
     shared = (_by_hash(texts.select("text"), pack_shingles, lambda table: _count_shared(table, parts),
                        "part int, keys binary, counts binary")
@@ -265,32 +310,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     whole_texts = mark_likely(texts, likely, "id").where("_likely")
     elements = staged(map_batches(whole_texts.select("text"), read_sets, "key long, elements binary").dropDuplicates(["key"])
                       .join(likely.select("key", "copies"), "key"), "set-elements")
-    common = _commonness(elements)
 
-    def tie(sets: DataFrame, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        """Edges between sets with equal signatures, and between those with equal rarest shingles."""
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for at in range(0, len(batch), SLICE):
-                    names, others, held = (c.to_pylist() for c in batch.slice(at, SLICE).columns)
-                    held = [np.frombuffer(s, np.uint64) for s in held]
-                    yield _short(_packed(_united(names, [choose(signatures(s)) for s in held]), parts))
-                    yield _short(_packed(_united(others, [choose(rarest(s, common)) for s in held]), parts))
-
-        return _by_hash(sets.select("name", "other", "elements"), pack, _tie, "a long, b long")
-
-    other = F.bitwise_not("key")  # negative: the second graph has nodes of its own
-    first = staged(connected_components(tie(elements.select(F.col("key").alias("name"), other.alias("other"), "elements"), _first)),
-                   "first-tied-sets")
-    names = first.where("node >= 0").select(F.col("node").alias("key"), F.col("root").alias("name"))
-    others = first.where("node < 0").select(F.bitwise_not("node").alias("key"), F.col("root").alias("other"))
-    contracted = elements.join(names, "key", "left").join(others, "key", "left").select(
-        F.coalesce("name", "key").alias("name"), F.coalesce("other", other).alias("other"), "elements")
-    tied = staged(connected_components(tie(contracted, lambda hashes: hashes).unionByName(
-        first.select(F.col("node").alias("a"), F.col("root").alias("b")))), "tied-sets")
-    by_rarest = tied.select(F.bitwise_not("node").alias("node"), F.col("root").alias("other"))
-    clusters = staged(tied.where("node >= 0").join(by_rarest, "node")
-                      .select("node", F.xxhash64("root", "other").alias("root")), "set-clusters")
+    def pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), SLICE):
+                keys, held = (c.to_pylist() for c in batch.slice(at, SLICE).columns)
+                yield _packed([(k, np.frombuffer(s, np.uint64)) for k, s in zip(keys, held)], parts, SIGNATURE_BYTES)
+
+    rated = _by_hash(elements.select("key", "elements"), pack_sets, lambda table: _rate(table, parts), PACKED)
+    rare = staged(rated.groupBy("part").applyInArrow(_choose_rarest, "key long, elements binary"), "rare-shingles")
+    tied = _tied(elements, signatures, parts)
+    by_rarest = _tied(rare, lambda own: own, parts).withColumnRenamed("root", "other")
+    clusters = staged(tied.join(by_rarest, "node").select("node", F.xxhash64("root", "other").alias("root")), "set-clusters")
     held = F.count(F.lit(1))
     blocks = (clusters.groupBy("root").agg(held.alias("held"), F.ceil(held / BLOCK).cast("int").alias("blocks"))
               .where("held > 1").drop("held"))
@@ -313,13 +344,6 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     F.coalesce("links", F.lit(0)).alias("links")))
 
 
-def _short(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Packed hashes cut to their upper 32 bits.  A chance match only lets a set stay longer, or ties two
-    sets that are then compared in vain."""
-    cut = [(np.frombuffer(v, np.uint64) >> np.uint64(32)).astype(np.uint32).tobytes() for v in batch.column(3).to_pylist()]
-    return pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(cut, pa.binary())], batch.schema.names)
-
-
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
     found = staged(near_duplicates(docs, id_column)

@@ -55,27 +55,18 @@ def bands(size: int) -> list[Band]:
     return found
 
 
-def _enough(size: int) -> int:
+def enough(size: int | np.ndarray) -> int | np.ndarray:
     """So many first elements, in any order common to all sets, that similar sets share one."""
     return size - -(-size * NEAR // 100) + 1
 
 
-def rarest(elements: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The rarest elements of a set: similar sets have at least one of them in common.
-
-    ``common`` says how common elements are, by their value modulo its length.
-    """
-    order = np.lexsort((elements, common[(elements % np.uint64(len(common))).astype(np.int64)]))
-    return elements[order[:_enough(len(elements))]]
-
-
 def signatures(elements: np.ndarray) -> np.ndarray:
     """Signatures of a set, given as its sorted hashed elements."""
     found = []
     for band in bands(len(elements)):
         name = np.uint64(band.number << 40)
         if band.groups < LEAST_GROUPS:
-            found.append(mixed(elements[:_enough(len(elements))] ^ mixed(np.array([name + np.uint64(1)], np.uint64))))
+            found.append(mixed(elements[:enough(len(elements))] ^ mixed(np.array([name + np.uint64(1)], np.uint64))))
             continue
         spread = mixed(elements + np.uint64(band.number + 1))
         part = (spread % np.uint64(3 * band.groups)).astype(np.int64)
