@@ -58,6 +58,36 @@ def _name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([_key(s) for s in sets], pa.int64())], ["id", "size", "key"])
 
 
+def _split(counts: np.ndarray) -> bytes:
+    """Counts as bytes, those of equal weight side by side: the high ones are nearly all 0 and compress to nothing."""
+    return counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _joined(counts: bytes) -> np.ndarray:
+    """The counts that ``_split`` made bytes of."""
+    return np.ascontiguousarray(np.frombuffer(counts, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _sliced(sets: list[tuple[int, np.ndarray]], parts: int) -> pa.RecordBatch:
+    """Hashes of some sets dealt out by value, with a count for each set in every part.
+
+    The sets are known by their place in the slice, and only one part is told their keys.  With keys in every
+    part, a large corpus would shuffle more keys than hashes, as a set has few shingles in each of many parts.
+    """
+    keys = np.array([key for key, _ in sets], np.int64)
+    values = np.concatenate([v for _, v in sets])
+    part = (values % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    values, part = values[order], part[order]
+    owner = np.repeat(np.arange(len(sets)), [len(v) for _, v in sets])[order]
+    short = values.view(np.uint8).reshape(-1, 8)[:, 8 - SHINGLE_BYTES:]
+    rows = [(int(part[first]), _key(keys), b"" if row else keys.tobytes(),
+             _split(np.bincount(owner[first:last], minlength=len(keys))), short[first:last].tobytes())
+            for row, first, last in zip(*_runs(part))]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
+        (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))], ["part", "slice", "keys", "counts", "hashes"])
+
+
 def _packed(sets: list[tuple[int, np.ndarray]], parts: int, width: int) -> pa.RecordBatch:
     """Hashes of some sets dealt out by value."""
     values = np.concatenate([v for _, v in sets])
@@ -77,7 +107,7 @@ def _dealt(keys: np.ndarray, owner: np.ndarray, values: np.ndarray, part: np.nda
     for _, first, last in zip(*_runs(part)):
         own, counts = np.unique(owner[first:last], return_counts=True)
         short = values[first:last].view(np.uint8).reshape(-1, 8)[:, 8 - width:]
-        rows.append((int(part[first]), keys[own].tobytes(), counts.astype("<u4").tobytes(), short.tobytes()))
+        rows.append((int(part[first]), keys[own].tobytes(), _split(counts), short.tobytes()))
     return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()),
                                        *(pa.array([r[i] for r in rows], pa.binary()) for i in (1, 2, 3))],
                                       ["part", "keys", "counts", "hashes"])
@@ -90,39 +120,43 @@ def _runs(values: np.ndarray) -> tuple[range, list[int], list[int]]:
 
 
 PACKED = "part int, keys binary, counts binary, hashes binary"
+SLICED = "part int, slice long, keys binary, counts binary"
 
 
 def _unpacked(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """All hashes of a part, sorted, with the keys of their sets.  ``width`` is that of ``_dealt``."""
-    read = lambda name, dtype: np.frombuffer(b"".join(table[name].to_pylist()), dtype)
-    cut = read("hashes", np.uint8).reshape(-1, width)
+    cut = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint8).reshape(-1, width)
     hashes = np.zeros((len(cut), 4 if width <= 4 else 8), np.uint8)
     hashes[:, :width] = cut
     hashes = hashes.view("<u4" if width <= 4 else "<u8").ravel()
-    owner = np.repeat(read("keys", np.int64), read("counts", "<u4"))
+    counts = np.concatenate([_joined(c) for c in table["counts"].to_pylist()])
+    owner = np.repeat(np.frombuffer(b"".join(table["keys"].to_pylist()), np.int64), counts)
     order = np.argsort(hashes, kind="stable")
     return hashes[order], owner[order]
 
 
 def _count_shared(table: pa.Table, parts: int) -> pa.Table:
-    """How many shingles of each set also occur in another set, dealt out by the sets' keys."""
-    hashes, owner = _unpacked(table, SHINGLE_BYTES)
-    same = hashes[1:] == hashes[:-1]
-    shared = np.append(same, False) | np.append(False, same)
-    keys, counts = np.unique(owner[shared], return_counts=True)
-    order = np.argsort(keys % parts, kind="stable")
-    keys, counts = keys[order], counts[order].astype("<u4")
-    runs = [(int(keys[first] % parts), keys[first:last].tobytes(), counts[first:last].tobytes())
-            for _, first, last in zip(*_runs(keys % parts))]
-    return pa.table({name: pa.array([run[i] for run in runs], kind)
-                     for i, (name, kind) in enumerate([("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])})
+    """How many shingles of each set also occur in another set, dealt out by slice."""
+    counts = [_joined(c) for c in table["counts"].to_pylist()]
+    ends = np.cumsum([len(c) for c in counts])
+    owner = np.repeat(np.arange(ends[-1]), np.concatenate(counts))
+    hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), "<u4")
+    order = np.argsort(hashes, kind="stable")
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    shared = np.bincount(owner[order[np.append(same, False) | np.append(False, same)]], minlength=ends[-1])
+    return pa.table({"part": pa.array([name % parts for name in table["slice"].to_pylist()], pa.int32()), "slice": table["slice"],
+                     "keys": table["keys"], "counts": pa.array([_split(c) for c in np.split(shared, ends[:-1])], pa.binary())})
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    """The sum of each set's counts."""
-    keys, place = np.unique(np.frombuffer(b"".join(table["keys"].to_pylist()), np.int64), return_inverse=True)
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4")
-    return pa.table({"key": keys, "shared": np.bincount(place, counts, len(keys)).astype(np.int64)})
+    """The sum of each set's counts, for sets that share any shingle."""
+    keys: dict[int, bytes] = {}
+    sums: dict[int, np.ndarray] = {}
+    for name, own, counts in zip(*(table[c].to_pylist() for c in ("slice", "keys", "counts"))):
+        keys[name] = own or keys.get(name, b"")
+        sums[name] = sums.get(name, 0) + _joined(counts).astype(np.int64)
+    shared = np.concatenate(list(sums.values()))
+    return pa.table({"key": np.frombuffer(b"".join(keys.values()), np.int64)[shared > 0], "shared": shared[shared > 0]})
 
 
 def _rate(table: pa.Table, parts: int) -> pa.Table:
@@ -290,11 +324,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 new = {k: s for k, s in new.items() if k not in seen}
                 seen.update(new)
                 if new:
-                    yield _packed(list(new.items()), parts, SHINGLE_BYTES)
+                    yield _sliced(list(new.items()), parts)
 
-    shared = (_by_hash(texts.select("text"), pack_shingles, lambda table: _count_shared(table, parts),
-                       "part int, keys binary, counts binary")
-              .groupBy("part").applyInArrow(_add_up, "key long, shared long"))
+    shared = (map_batches(texts.select("text"), pack_shingles, f"{SLICED}, hashes binary")
+              .groupBy("part").applyInArrow(lambda table: _count_shared(table, parts), SLICED)
+              .groupBy("part").applyInArrow(_add_up, "key long, shared long")
+              .groupBy("key").agg(F.max("shared").alias("shared")))  # tasks may have met the same set
     sets = (named.where("size > 0").groupBy("key")
             .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.count(F.lit(1)).alias("copies")))
     likely = staged(sets.join(shared, "key").where(F.col("shared") * 100 >= F.col("size") * NEAR), "likely-sets")

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ledgerline.llm import near_dedup
 from ledgerline.llm.wordhash import mixed
@@ -25,3 +26,23 @@ def test_a_common_passage_does_not_tie_pairs_of_copies():
     hashes = [np.frombuffer(own, np.uint64) for own in rare["elements"].to_pylist()]
     tied = near_dedup._tie(_table(near_dedup._packed(list(zip(rare["key"].to_pylist(), hashes)), 1, near_dedup.SIGNATURE_BYTES)))
     assert sorted(zip(tied["a"].to_pylist(), tied["b"].to_pylist())) == [(2, 1), (4, 3)]
+
+
+def test_dealing_shingles_to_more_parts_takes_little_more_room():
+    sets = [(key, mixed(np.arange(key * 300, key * 300 + 300, dtype=np.uint64))) for key in range(1, 257)]
+
+    def room(parts):
+        rows = near_dedup._sliced(sets, parts)
+        return sum(len(pa.compress(b"".join(c.to_pylist()), "lz4")) for c in rows.columns[2:])
+
+    assert room(600) < 1.6 * room(10)
+
+
+def test_shared_shingles_are_counted_over_all_parts():
+    shingles = mixed(np.arange(900, dtype=np.uint64))
+    slices = [near_dedup._sliced(sets, 7) for sets in (
+        [(1, shingles[:300]), (2, shingles[200:500])], [(3, shingles[450:600]), (4, shingles[700:])])]
+    dealt = pa.Table.from_batches(slices)
+    counted = [near_dedup._count_shared(dealt.filter(pc.equal(dealt["part"], part)), 1) for part in range(7)]
+    summed = near_dedup._add_up(pa.concat_tables(counted))
+    assert dict(zip(summed["key"].to_pylist(), summed["shared"].to_pylist())) == {1: 100, 2: 150, 3: 50}
