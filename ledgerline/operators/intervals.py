@@ -1,7 +1,7 @@
 """Closed intervals per key: merged busy periods, period labels, open-interval counts, and
 which intervals hold which others.
 
-All but the join are built on distributed running aggregates (:mod:`.sequences`) instead of a
+All but the join, and counts within keys of few intervals, are built on distributed running aggregates (:mod:`.sequences`) instead of a
 per-key window or a range self-join, so a key with a third of the intervals is spread
 over many tasks and no pair of intervals is ever materialised.
 """
@@ -111,16 +111,24 @@ def join_containing(inner: DataFrame, outer: DataFrame, inner_bounds: tuple[str,
     return joined.drop("_ll_from", "_ll_to", "_ll_start", "_ll_end", "_ll_width", "_ll_bin")
 
 
-def count_contained(df: DataFrame, key: str, start: str, end: str, out: str = "contained") -> DataFrame:
+def count_contained(df: DataFrame, key: str, start: str, end: str, out: str = "contained",
+                    crowd: int = 1000) -> DataFrame:
     """Per distinct interval, how many intervals of its key begin after and end before it; repeats count.
 
-    No two intervals are compared.  The starts of a key are numbered.  All numbers above a given one make up
+    Within a key of at most ``crowd`` distinct intervals they are compared with each other, which shuffles each
+    of them once or twice.  In larger keys no two intervals are compared.  The starts of a key are numbered.  All numbers above a given one make up
     few blocks whose sizes are powers of two; in each block a running count along the ends tells how many end
     earlier.  An interval is in at most one block per size, so the work grows with n log n.
     """
     rows = valid_intervals(df, key, start, end).groupBy(key, start, end).agg(F.count(F.lit(1)).alias("_ll_n"))
     ensure_rdd_checkpoint_dir(df.sparkSession)
     rows = rows.checkpoint()
+    large = F.broadcast(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_ll_held")).where(F.col("_ll_held") > crowd).select(key))
+    few, rows = rows.join(large, key, "left_anti"), rows.join(large, key, "left_semi")
+    inner = few.select(F.col(key).alias("_ll_key"), F.col(start).alias("_ll_from"), F.col(end).alias("_ll_to"), "_ll_n")
+    inside = (F.col(key) == F.col("_ll_key")) & (F.col("_ll_from") > F.col(start)) & (F.col("_ll_to") < F.col(end))
+    compared = (few.drop("_ll_n").join(inner, inside, "left").groupBy(key, start, end)
+                .agg(F.coalesce(F.sum("_ll_n"), F.lit(0)).cast("bigint").alias(out)))
     starts = global_index(rows.select(key, start).distinct(), [F.col(key), F.col(start)], name="_ll_p").checkpoint()
     ends = starts.groupBy(key).agg(F.min("_ll_p").alias("_ll_low"), F.max("_ll_p").alias("_ll_high"))
     placed = rows.join(starts, [key, start]).join(ends, key)
@@ -135,4 +143,4 @@ def count_contained(df: DataFrame, key: str, start: str, end: str, out: str = "c
                                         F.lit(0).alias("_ll_kind"))))
     counted = prefix_aggregate(events, [key, "_ll_size", "_ll_block"], [end, "_ll_kind"], F.col("_ll_add"), out)
     found = counted.where("_ll_kind = 0").groupBy(key, start, end).agg(F.sum(out).cast("bigint").alias(out))
-    return rows.drop("_ll_n").join(found, [key, start, end], "left").na.fill(0, [out])
+    return rows.drop("_ll_n").join(found, [key, start, end], "left").na.fill(0, [out]).unionByName(compared)

@@ -39,6 +39,15 @@ def test_counts_of_contained_intervals(spark):
     assert {(r.k, r.s, r.e): r.contained for r in found} == expected and len(found) == len(expected)
 
 
+def test_counts_are_the_same_in_keys_of_few_and_of_many_intervals(spark):
+    rng = random.Random(8)
+    rows = [(k, s := rng.randrange(90), s + rng.randrange(50)) for k, n in (("a", 200), ("b", 12), ("c", 1)) for _ in range(n)]
+    expected = {(k, s, e): sum(k == k2 and s2 > s and e2 < e for k2, s2, e2 in rows) for k, s, e in rows}
+    for crowd in (0, 20, 1000):
+        found = count_contained(spark.createDataFrame(rows, "k string, s int, e int"), "k", "s", "e", crowd=crowd).collect()
+        assert {(r.k, r.s, r.e): r.contained for r in found} == expected and len(found) == len(expected)
+
+
 def test_overtaken_lines_match_sql(spark, sf001, odd_dir):
     for folder in (odd_dir, sf001):
         assert_same(deliveries.overtaken_order_lines(spark, folder), deliveries.OVERTAKEN_ORDER_LINES_SQL, folder)
