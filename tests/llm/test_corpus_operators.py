@@ -11,6 +11,7 @@ import numpy as np
 import corpus_pipeline
 from ledgerline.llm import (exact_dedup, mixing, near_dedup, packing, passage_dedup, quality, repeated_phrases, sharding,
                             text_search, token_alignment, url_rules)
+from ledgerline.llm.anchors import segments
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.membership import mark_likely
 from oracle import assert_same
@@ -107,6 +108,18 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(41)} | {99: 99, 100: 99}
 
 
+def test_segments_with_equal_content_have_equal_surroundings():
+    rng = np.random.default_rng(9)
+    passages = rng.integers(97, 123, (2000, 450), np.uint8)
+    texts = np.concatenate([np.hstack([rng.integers(97, 123, (2000, 200), np.uint8), passages]) for _ in range(2)])
+    found = segments(texts.ravel(), np.arange(len(texts) + 1) * 650, 400)
+    sides = defaultdict(set)
+    for content, left, right in zip(found.content.tolist(), found.left.tolist(), found.right.tolist()):
+        sides[content].add((left, right))
+    assert len(sides) < len(found.content)
+    assert all(len(own) == 1 and own != {(0, 0)} for own in sides.values())
+
+
 def test_repeated_passages_match_brute_force(spark):
     rng = random.Random(6)
     letters = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
