@@ -122,3 +122,15 @@ def test_member_reports_equal_grouped_matches(spark):
     assert got == want
     undeclared = {r.file_name: (r.aud_count, r.file_rows) for r in rq.undeclared_files(members, audiences).collect()}
     assert undeclared == {"y.gz": (0, 1), "z.gz": (0, 2)}
+
+
+def test_lines_of_a_shared_file_are_matched_by_many_tasks(spark):
+    # made-up lines, all in one file and read by one task, and the audiences that declare it
+    members = spark.range(0, 200_000, 1, 1).select(
+        F.col("id").alias("line_id"), F.lit("x.gz").alias("file_name"), F.sha2(F.col("id").cast("string"), 256).alias("member"))
+    audiences = spark.range(10).select(F.lit("r1").alias("request_id"), F.col("id").cast("string").alias("audience_id"),
+                                       F.lit("x.gz").alias("uri"))
+    matched = rq.match_members(members, audiences)
+    per_task = [r["count"] for r in matched.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2_000_000
+    assert max(per_task) < 0.75 * sum(per_task)
