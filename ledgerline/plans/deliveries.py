@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.intervals import count_contained, valid_intervals
-from ..session import use_utc
+from ..session import ensure_rdd_checkpoint_dir, use_utc
 from ..tables import read_table
 
 
@@ -17,7 +17,8 @@ def overtaken_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
                                                           F.col("o_orderdate").cast("timestamp").alias("o_orderdate"))
     lines = read_table(spark, base_dir, "lineitem").select("l_orderkey", "l_linenumber", "l_partkey",
                                                            F.col("l_shipdate").cast("timestamp").alias("l_shipdate"))
-    waits = valid_intervals(lines.join(orders, "l_orderkey"), "l_partkey", "o_orderdate", "l_shipdate")
+    ensure_rdd_checkpoint_dir(spark)
+    waits = valid_intervals(lines.join(orders, "l_orderkey"), "l_partkey", "o_orderdate", "l_shipdate").checkpoint()
     overtaken = count_contained(waits, "l_partkey", "o_orderdate", "l_shipdate", "overtaken_by").where("overtaken_by > 0")
     return (waits.join(overtaken, ["l_partkey", "o_orderdate", "l_shipdate"])
             .select("l_orderkey", "l_linenumber", "l_partkey", "o_orderdate", "l_shipdate", "overtaken_by"))

@@ -48,6 +48,35 @@ def test_counts_are_the_same_in_keys_of_few_and_of_many_intervals(spark):
         assert {(r.k, r.s, r.e): r.contained for r in found} == expected and len(found) == len(expected)
 
 
+def test_counts_of_odd_intervals_and_of_none(spark):
+    rows = [("a", 1, 9), ("a", 1, 9), ("a", 2, 8), ("a", 2, 8), ("a", 3, 3), ("a", 9, 3), ("a", None, 9), ("a", 1, None), (None, 2, 8), ("b", 4, 5)]
+    intervals = spark.createDataFrame(rows, "k string, s int, e int")
+    for crowd in (0, 2, 1000):
+        found = sorted(tuple(r) for r in count_contained(intervals, "k", "s", "e", crowd=crowd).collect())
+        assert found == [("a", 1, 9, 3), ("a", 2, 8, 1), ("a", 3, 3, 0), ("b", 4, 5, 0)]
+        assert count_contained(intervals.where("false"), "k", "s", "e", crowd=crowd).count() == 0
+
+
+def _final_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+
+
+def test_compared_intervals_are_shuffled_once(spark):
+    rows = spark.range(3000).selectExpr("id % 50 as k", "id as s", "id + id % 700 as e")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _final_plan(count_contained(rows, "k", "s", "e"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert plan.count("+- Exchange hashpartitioning(k") == 1 and "ReusedExchange" in plan, plan
+
+
+def test_overtaken_lines_read_their_tables_once(spark, sf001):
+    assert "parquet" not in _final_plan(deliveries.overtaken_order_lines(spark, sf001))  # only waits that are already joined
+
+
 def test_overtaken_lines_match_sql(spark, sf001, odd_dir):
     for folder in (odd_dir, sf001):
         assert_same(deliveries.overtaken_order_lines(spark, folder), deliveries.OVERTAKEN_ORDER_LINES_SQL, folder)
