@@ -30,7 +30,7 @@ from ..tables import read_table
 from .components import connected_components
 from .membership import mark_likely
 from .partenum import NEAR, enough, signatures
-from .staging import staged
+from .staging import staged, staged_by_key
 from .wordhash import mixed, shingle_sets
 from .workers import map_batches, share_package, type_name
 
@@ -343,8 +343,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     # A set is found again by its key, so no text is shuffled.
     whole_texts = mark_likely(texts, likely, "id").where("_likely")
-    elements = staged(map_batches(whole_texts.select("text"), read_sets, "key long, elements binary").dropDuplicates(["key"])
-                      .join(likely.select("key", "copies"), "key"), "set-elements")
+    # The sets are joined by key twice more, and are the largest table from here on.
+    elements = staged_by_key(map_batches(whole_texts.select("text"), read_sets, "key long, elements binary").dropDuplicates(["key"])
+                             .join(likely.select("key", "copies"), "key"), "key", "set-elements")
 
     def pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
